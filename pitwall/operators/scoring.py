@@ -60,7 +60,8 @@ def score_picks(picks: DataFrame, results: DataFrame, sprint: DataFrame, scoring
     spr = sprint.select("season", "driver", "race_name", F.col("position").alias("sprint_position"))
     points = bounded_broadcast(scoring.select("position", "gp", "sprint", "fastest_lap"))
     keys = ["season", "driver", "race_name"]
-    scored = (picks.select("season", "name", "race_date", "race_name", "driver")
+    carried = [c for c in ("season", "sheet", "name", "race_date", "race_name", "driver") if c in picks.columns]
+    scored = (picks.select(*carried)
               .join(bounded_broadcast(res), keys, "left")
               .join(bounded_broadcast(spr), keys, "left")
               .join(_lookup(points, "grid", "gp", "expected_points"), "grid", "left")
