@@ -351,3 +351,65 @@ def typed_table_export(spark: SparkSession, folder: str, url: str | None = None)
     for c in counts[1:]:
         out = out.unionByName(c)
     return out.checkpoint(eager=True)
+
+
+# --------------------------------------------------------------- streaming
+
+def _stream_source(folder: str, table: str) -> dict:
+    """Stream one landed table out of a folder that holds several."""
+    return {"source": folder.rstrip("/"), "file_pattern": f"{table}.parquet"}
+
+
+def round_stream_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The live round load run as a checkpointed stream over the race feed; returns stored results."""
+    from pitwall.streaming import league as streams
+
+    landing = read_landing(spark, folder)
+    wh = _warehouse(spark, "round-stream")
+    loads.load_calendars(wh, landing.calendar_feed)
+    loads.ingest_picks(wh, landing.pick_sheets)
+    query = streams.start_round_stream(spark, wh, scoring=landing.scoring,
+                                       checkpoint=f"{wh.root}/_checkpoints/rounds",
+                                       **_stream_source(folder, "race_feed"))
+    query.awaitTermination()
+    return wh.read("results").select(*RESULT_COLUMNS)
+
+
+def picks_stream_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Pick tabs ingested by a checkpointed stream over the worksheet exports; returns stored picks."""
+    from pitwall.streaming import league as streams
+
+    wh = _warehouse(spark, "picks-stream")
+    query = streams.start_picks_stream(spark, wh, checkpoint=f"{wh.root}/_checkpoints/picks",
+                                       **_stream_source(folder, "pick_sheets"))
+    query.awaitTermination()
+    return wh.read("picks").select(*PICKS_COLUMNS)
+
+
+def live_standings_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Standings kept current by the pick and round streams; returns the standings table."""
+    from pitwall.streaming import league as streams
+
+    landing = read_landing(spark, folder)
+    wh = _warehouse(spark, "standings-stream")
+    loads.load_calendars(wh, landing.calendar_feed)
+
+    def refresh(touched):
+        streams.refresh_standings(wh, landing.scoring, touched)
+
+    streams.start_picks_stream(spark, wh, checkpoint=f"{wh.root}/_checkpoints/picks", on_batch=refresh,
+                               **_stream_source(folder, "pick_sheets")).awaitTermination()
+    streams.start_round_stream(spark, wh, scoring=landing.scoring, checkpoint=f"{wh.root}/_checkpoints/rounds",
+                               on_batch=refresh, backfill=True,
+                               **_stream_source(folder, "race_feed")).awaitTermination()
+    return wh.read("standings").select("season", "name", "total_points", "picks", "rounds", "standing")
+
+
+def feed_health_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly feed health from a checkpointed streaming aggregation; returns the latest counts."""
+    from pitwall.streaming import league as streams
+
+    wh = _warehouse(spark, "feed-health")
+    streams.start_feed_health_stream(spark, wh, checkpoint=f"{wh.root}/_checkpoints/health",
+                                     **_stream_source(folder, "race_feed")).awaitTermination()
+    return streams.read_feed_health(wh)

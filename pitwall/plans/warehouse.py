@@ -20,17 +20,28 @@ from pitwall.operators.rounds import REJECT_DDL
 from pitwall.operators.scoring import BASIC_DDL, EXTENDED_DDL
 
 RAW_FEED_DDL = ("doc_id BIGINT, kind STRING, requested_round STRING, fetched_at TIMESTAMP, "
-                "http_status INT, payload STRING, season INT")
-
+                "http_status INT, payload STRING, season INT, batch_id BIGINT")
+PICK_EXPORTS_DDL = ("sheet STRING, exported_at TIMESTAMP, name STRING, race_date STRING, race_name STRING, "
+                    "driver STRING, submitted_at STRING, season INT, batch_id BIGINT")
+STANDINGS_DDL = "season INT, name STRING, total_points BIGINT, picks BIGINT, rounds BIGINT, standing INT"
+FEED_HEALTH_DDL = ("window_start TIMESTAMP, kind STRING, documents BIGINT, valid BIGINT, errors BIGINT, "
+                   "broken BIGINT, batch_id BIGINT")
+
+# Table -> (declared schema, partition columns).  Picks are also split by tab so
+# one tab can be rewritten on its own; archives of streamed input are split by
+# micro-batch so replaying a batch overwrites exactly what it wrote before.
 TABLES = {
-    "results": RESULT_DDL,
-    "sprint": SPRINT_DDL,
-    "rejects": REJECT_DDL,
-    "picks": PICKS_DDL,
-    "schedule": SCHEDULE_DDL,
-    "basic_facts": BASIC_DDL,
-    "extended_facts": EXTENDED_DDL,
-    "raw_feed": RAW_FEED_DDL,
+    "results": (RESULT_DDL, ["season"]),
+    "sprint": (SPRINT_DDL, ["season"]),
+    "rejects": (REJECT_DDL, ["season"]),
+    "picks": (PICKS_DDL, ["season", "sheet"]),
+    "schedule": (SCHEDULE_DDL, ["season"]),
+    "basic_facts": (BASIC_DDL, ["season"]),
+    "extended_facts": (EXTENDED_DDL, ["season"]),
+    "standings": (STANDINGS_DDL, ["season"]),
+    "raw_feed": (RAW_FEED_DDL, ["season", "batch_id"]),
+    "pick_exports": (PICK_EXPORTS_DDL, ["season", "batch_id"]),
+    "feed_health": (FEED_HEALTH_DDL, ["batch_id"]),
 }
 
 
@@ -45,7 +56,10 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def schema(self, table: str) -> T.StructType:
-        return T._parse_datatype_string(TABLES[table])
+        return T._parse_datatype_string(TABLES[table][0])
+
+    def partitions(self, table: str) -> list[str]:
+        return TABLES[table][1]
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -65,7 +79,13 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame) -> None:
         cols = self.schema(table).fieldNames()
-        rows.select(*cols).write.mode("append").partitionBy("season").parquet(self.path(table))
+        rows.select(*cols).write.mode("append").partitionBy(*self.partitions(table)).parquet(self.path(table))
+
+    def overwrite_partitions(self, table: str, rows: DataFrame) -> None:
+        """Replace exactly the partitions present in ``rows`` (dynamic partition overwrite)."""
+        cols = self.schema(table).fieldNames()
+        (rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.partitions(table)).parquet(self.path(table)))
 
     def replace_seasons(self, table: str, rows: DataFrame, seasons: Iterable[int],
                         non_empty: Iterable[int] | None = None) -> None:
@@ -78,10 +98,7 @@ class Warehouse:
         that produced nothing.
         """
         seasons = sorted(set(seasons))
-        cols = self.schema(table).fieldNames()
-        (rows.select(*cols).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("season").parquet(self.path(table)))
+        self.overwrite_partitions(table, rows)
         if non_empty is None:
             return
         keep = set(non_empty)
