@@ -413,3 +413,52 @@ def feed_health_stream(spark: SparkSession, folder: str) -> DataFrame:
     streams.start_feed_health_stream(spark, wh, checkpoint=f"{wh.root}/_checkpoints/health",
                                      **_stream_source(folder, "race_feed")).awaitTermination()
     return streams.read_feed_health(wh)
+
+
+# ----------------------------------------------------- sketches and models
+
+# The season the learned models are judged on; earlier seasons are training data.
+CURRENT_SEASON = 2026
+
+
+def approx_player_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.operators.sketches import player_total_quantiles
+
+    return player_total_quantiles(league.season_standings(_league(spark, folder).facts))
+
+
+def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.operators.sketches import distinct_players_per_round
+
+    return distinct_players_per_round(_league(spark, folder).picks)
+
+
+def approx_top_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.operators.sketches import heavy_drivers
+
+    return heavy_drivers(_league(spark, folder).picks)
+
+
+def driver_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.operators.ratings import elo_ratings
+
+    return elo_ratings(_league(spark, folder).results)
+
+
+def driver_strength_fit(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.operators.ratings import bradley_terry_strengths
+
+    return bradley_terry_strengths(_league(spark, folder).results)
+
+
+def finish_position_model(spark: SparkSession, folder: str, season: int = CURRENT_SEASON) -> DataFrame:
+    from pitwall.operators import models
+
+    return models.finish_position_model(_league(spark, folder).results, season)
+
+
+def pick_popularity_forecast(spark: SparkSession, folder: str, season: int = CURRENT_SEASON) -> DataFrame:
+    from pitwall.operators import models
+
+    lg = _league(spark, folder)
+    return models.pick_popularity_forecast(lg.picks, lg.roster, season)
