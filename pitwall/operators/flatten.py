@@ -1,8 +1,9 @@
 """Flatten chosen race and sprint responses into typed result rows.
 
 Only chosen responses are parsed a second time: the feed is joined to the
-(small) chosen-document table on ``doc_id`` first, then the payload is read
-and its entry array exploded, one row per driver entry.
+chosen-document table (one row per round, broadcast after a size check) on
+``doc_id`` first, then the payload is read and its entry array exploded, one
+row per driver entry.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import full_name, whole_number
 from pitwall.operators.feed import entries_of, first_race
+from pitwall.operators.sizing import bounded_broadcast
 from pitwall.sources.payloads import RACE_PAYLOAD
 
 RESULT_COLUMNS = ["race_name", "race_date", "race_year", "round_number", "position", "points",
@@ -37,7 +39,7 @@ def flatten_entries(race_feed: DataFrame, chosen: DataFrame, kind: str,
     """
     picked = chosen.where(F.col("kind") == kind).select(
         "doc_id", "season", "round_number", "race_name", "race_date")
-    docs = race_feed.select("doc_id", "payload").join(picked, "doc_id")
+    docs = race_feed.select("doc_id", "payload").join(bounded_broadcast(picked), "doc_id")
     race = first_race(F.from_json("payload", RACE_PAYLOAD))
     rows = docs.select("season", "round_number", "race_name", "race_date",
                        F.explode(entries_of(F.lit(kind), race)).alias("e"))

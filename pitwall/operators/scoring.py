@@ -12,6 +12,13 @@ Plan shape at scale:
   come from windows over a player's few per-round rows; the two ranks come from
   per-season and per-round histograms of scores, which hold one row per
   distinct score.  A single join brings the results back to the picks.
+* that join is keyed by (season, name, round_number, total_points), so one
+  player - or a group of identical picks - holding a large share of all rows
+  would land in one task.  The grouped count already says how many rows each
+  key has; keys above ``HOT_KEY_ROWS`` are split over several salt values
+  (their standings row is repeated once per salt), everything else joins
+  unsalted.  The hot-key list holds at most total_rows / HOT_KEY_ROWS rows,
+  so it is broadcast.
 """
 
 from __future__ import annotations
@@ -21,6 +28,11 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.sizing import bounded_broadcast, join_null_safe
 
+# Rows of one standings key that a single task should handle; hotter keys are salted.
+HOT_KEY_ROWS = 2_000_000
+
+STANDINGS_KEY = ["season", "name", "round_number", "total_points"]
+
 BASIC_COLUMNS = ["season", "name", "race_date", "race_year", "race_name", "round_number", "driver",
                  "driver_id", "constructor", "constructor_id", "grid", "gp_position", "sprint_position",
                  "fastest_lap_rank", "gp_points", "sprint_points", "fastest_lap_points", "total_points"]
@@ -88,13 +100,17 @@ def _rank_from_histogram(hist: DataFrame, group: list[str], alias: str) -> DataF
     return hist.withColumn(alias, (F.lit(1) + F.coalesce(F.sum("n").over(higher), F.lit(0))).cast("bigint"))
 
 
-def standings_by_key(scored: DataFrame) -> DataFrame:
-    """Standings columns per (season, name, round_number, total_points).
+def key_counts(scored: DataFrame) -> DataFrame:
+    """Rows per standings key, partially aggregated before the shuffle."""
+    return scored.groupBy(*STANDINGS_KEY).agg(F.count(F.lit(1)).alias("n"))
+
+
+def standings_by_key(fine: DataFrame) -> DataFrame:
+    """Standings columns per (season, name, round_number, total_points), from the key counts.
 
     Every pick with the same four values gets the same cumulative total,
     average and ranks, so they are computed once per key.
     """
-    fine = scored.groupBy("season", "name", "round_number", "total_points").agg(F.count(F.lit(1)).alias("n"))
     player = Window.partitionBy("season", "name")
     running = player.orderBy(F.asc_nulls_last("round_number")).rangeBetween(Window.unboundedPreceding,
                                                                              Window.currentRow)
@@ -108,14 +124,22 @@ def standings_by_key(scored: DataFrame) -> DataFrame:
     season_rank = _rank_from_histogram(season_hist, ["season"], "rank_best_week").drop("n")
     round_hist = fine.groupBy("season", "round_number", "total_points").agg(F.sum("n").alias("n"))
     round_rank = _rank_from_histogram(round_hist, ["season", "round_number"], "rank_individual_gp").drop("n")
-    keyed = per_player.join(season_rank, ["season", "total_points"])
-    return join_null_safe(keyed, round_rank, ["season", "round_number", "total_points"])
+    keyed = per_player.join(bounded_broadcast(season_rank), ["season", "total_points"])
+    return join_null_safe(keyed, bounded_broadcast(round_rank), ["season", "round_number", "total_points"])
 
 
-def extended_facts(scored: DataFrame) -> DataFrame:
+def extended_facts(scored: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Scored picks with running totals, ranks and player averages per season."""
-    keyed = standings_by_key(scored)
-    joined = join_null_safe(scored, keyed, ["season", "name", "round_number", "total_points"], "left")
+    fine = key_counts(scored).checkpoint(eager=True)
+    keyed = standings_by_key(fine)
+    hot = bounded_broadcast(fine.where(F.col("n") > hot_key_rows).select(
+        *STANDINGS_KEY, F.ceil(F.col("n") / F.lit(hot_key_rows)).cast("int").alias("_salts")))
+    left = join_null_safe(scored, hot, STANDINGS_KEY, "left").withColumn(
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.monotonically_increasing_id(), F.col("_salts"))).cast("int"))
+    right = join_null_safe(keyed, hot, STANDINGS_KEY, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+    joined = join_null_safe(left.drop("_salts"), right.drop("_salts"), STANDINGS_KEY + ["_salt"], "left")
     return joined.select(*EXTENDED_COLUMNS)
 
 

@@ -115,3 +115,24 @@ def test_one_fact_row_per_pick_when_result_keys_are_unique(spark, small):
     dup_sprint = lg.sprint.groupBy("season", "driver", "race_name").count().where("count > 1").count()
     assert dup_keys == 0 and dup_sprint == 0
     assert lg.facts.count() == lg.picks.count()
+
+
+def test_salting_hot_standings_keys_changes_nothing(spark, small):
+    lg = League(spark, small)
+    plain = extended_facts(lg.scored)
+    salted = extended_facts(lg.scored, hot_key_rows=1)
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_identical_picks_of_one_hot_key_are_spread_over_salts(spark):
+    picks, results, sprint, scoring = _league(spark)
+    # Made-up hot player: 40 identical picks in one round.
+    hot = picks.where((F.col("name") == "p1") & (F.col("race_name") == "A"))
+    for _ in range(6):
+        hot = hot.unionByName(hot)
+    many = picks.unionByName(hot.limit(40))
+    facts = extended_facts(score_picks(many, results, sprint, scoring), hot_key_rows=4)
+    p1 = facts.where((F.col("name") == "p1") & (F.col("race_name") == "A"))
+    assert p1.count() == 41
+    assert {r["cumulative_points"] for r in p1.collect()} == {41 * 25}
