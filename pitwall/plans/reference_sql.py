@@ -48,36 +48,45 @@ _WHOLE_VALUES = (_whole("json_extract_string(e, '$.position')") + " IS NOT NULL
                  + "AND json_extract_string(e, '$.FastestLap.rank') IS NOT NULL THEN "
                  + _whole("json_extract_string(e, '$.FastestLap.rank')") + " IS NOT NULL ELSE TRUE END)")
 
-HEADERS_CTE = f"""
-parsed AS (
+def _headers_cte(source: str = "race_feed", prefix: str = "") -> str:
+    """Parsed header and first failing check of every response in ``source``.
+
+    ``prefix`` renames the CTEs so two header sets can live in one statement.
+    """
+    x = prefix
+    return f"""
+{x}parsed AS (
     SELECT doc_id, kind, fetched_at, requested_round, http_status, season AS folder_season,
            CASE WHEN json_valid(payload) THEN payload::JSON END AS j
-    FROM race_feed
+    FROM {source}
 ),
-raced AS (
+{x}raced AS (
     SELECT *, json_extract(j, '$.MRData.RaceTable.Races') AS races,
            json_extract(j, '$.MRData.RaceTable.Races[0]') AS r0
-    FROM parsed
+    FROM {x}parsed
 ),
-fields AS (
+{x}fields AS (
     SELECT *,
         {_whole("json_extract_string(r0, '$.season')")} AS season,
         {_whole("json_extract_string(j, '$.MRData.RaceTable.round')")} AS round_number,
         json_extract_string(r0, '$.raceName') AS race_name,
         {_iso_date("json_extract_string(r0, '$.date')")} AS race_date,
+        json_extract_string(r0, '$.date') AS race_date_text,
+        json_extract_string(r0, '$.time') AS race_time_text,
         CASE WHEN json_type(races) = 'ARRAY' THEN json_array_length(races) ELSE 0 END AS n_races,
         CASE kind WHEN 'results' THEN json_extract(r0, '$.Results')
                   WHEN 'sprint' THEN json_extract(r0, '$.SprintResults') END AS ents
-    FROM raced
+    FROM {x}raced
 ),
-checked AS (
+{x}checked AS (
     SELECT *,
         CASE WHEN json_type(ents) = 'ARRAY' THEN json_array_length(ents) ELSE 0 END AS n_ents,
         CASE WHEN json_type(ents) = 'ARRAY' THEN json_extract(ents, '$[*]') END AS elist
-    FROM fields
+    FROM {x}fields
 ),
-headers AS (
-    SELECT doc_id, kind, fetched_at, requested_round, folder_season, season, round_number, race_name, race_date,
+{x}headers AS (
+    SELECT doc_id, kind, fetched_at, requested_round, http_status, folder_season, season, round_number,
+        race_name, race_date, race_date_text, race_time_text,
         CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http'
              WHEN j IS NULL THEN 'json'
              WHEN n_races <= 0 THEN 'no race'
@@ -86,15 +95,18 @@ headers AS (
              WHEN NOT list_bool_and(list_transform(elist, lambda e: {_FIELDS_PRESENT})) THEN 'missing field'
              WHEN NOT list_bool_and(list_transform(elist, lambda e: {_WHOLE_VALUES})) THEN 'not integer'
         END AS reason
-    FROM checked
+    FROM {x}checked
 )"""
 
 
-def _chosen_cte(name: str, where: str) -> str:
+HEADERS_CTE = _headers_cte()
+
+
+def _chosen_cte(name: str, where: str, headers: str = "headers") -> str:
     """Earliest valid response per (kind, season, round_number) among headers matching ``where``."""
     return f"""
 {name}_keyed AS (
-    SELECT * FROM headers WHERE season IS NOT NULL AND round_number IS NOT NULL AND ({where})
+    SELECT * FROM {headers} WHERE season IS NOT NULL AND round_number IS NOT NULL AND ({where})
 ),
 {name}_groups AS (
     SELECT kind, season, round_number, count(*) AS documents,
@@ -184,8 +196,10 @@ schedule AS (
 
 _NUMBERED = "regexp_full_match(trim(requested_round), '[+-]?[0-9]+')"
 
-STORED_CTE = f"""
-{HEADERS_CTE},
+def _stored_cte(source: str = "race_feed") -> str:
+    """Rounds a backfill of numbered polls then a live load of 'last' polls would store from ``source``."""
+    return f"""
+{_headers_cte(source)},
 {SCHEDULE_CTE},
 sprint_cal AS (
     SELECT season, race AS race_name, bool_or(sprint_date IS NOT NULL) AS needs_sprint
@@ -241,7 +255,11 @@ lv_spr_docs AS (
 {_flatten_cte("bf_sprint", "bf_spr_docs", "sprint")},
 {_flatten_cte("lv_sprint", "lv_spr_docs", "sprint")},
 stored_results AS (SELECT * FROM bf_results UNION ALL SELECT * FROM lv_results),
-stored_sprint AS (SELECT * FROM bf_sprint UNION ALL SELECT * FROM lv_sprint)"""
+stored_sprint AS (SELECT * FROM bf_sprint UNION ALL SELECT * FROM lv_sprint),
+stored_keys AS (SELECT season, round_number FROM bf_loaded UNION ALL SELECT season, round_number FROM lv_loaded)"""
+
+
+STORED_CTE = _stored_cte()
 
 PICKS_CTE = f"""
 tabs AS (
@@ -445,3 +463,283 @@ HINDSIGHT_BEST_PICK_SQL = f"""WITH {STORED_CTE}, {_DRIVER_POINTS_CTE},
 ranked AS (SELECT *, max(points) OVER (PARTITION BY season, round_number) AS best FROM round_points
            WHERE in_results)
 SELECT season, round_number, driver_id, driver, CAST(points AS INTEGER) AS points FROM ranked WHERE points = best"""
+
+# Cut-off between responses already loaded and newly arrived ones (2026-06-01 UTC).
+_CUTOFF = "TIMESTAMPTZ '2026-06-01 00:00:00+00'"
+_BEFORE_CUTOFF = f"(SELECT * FROM race_feed WHERE fetched_at < {_CUTOFF})"
+
+ROSTER_LOAD_SQL = """WITH ros AS (
+    SELECT doc_id, season, fetched_at, CASE WHEN json_valid(payload) THEN payload::JSON END AS j FROM roster_feed
+),
+latest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY season ORDER BY fetched_at DESC, doc_id DESC) AS rn
+                   FROM ros WHERE j IS NOT NULL) WHERE rn = 1
+),
+drv AS (SELECT season, unnest(json_extract(j, '$.MRData.DriverTable.Drivers[*]')) AS d FROM latest)
+SELECT season, json_extract_string(d, '$.givenName') || ' ' || json_extract_string(d, '$.familyName') AS driver,
+       json_extract_string(d, '$.driverId') AS driver_id
+FROM drv"""
+
+SPRINT_GATE_SQL = f"""WITH {HEADERS_CTE}, {SCHEDULE_CTE}, {_chosen_cte("chosen", "TRUE")},
+sprint_cal AS (SELECT season, race AS race_name, bool_or(sprint_date IS NOT NULL) AS needs
+               FROM schedule GROUP BY season, race)
+SELECT c.season, c.round_number, c.race_name, coalesce(s.needs, FALSE) AS scheduled
+FROM chosen c LEFT JOIN sprint_cal s ON s.season = c.season AND s.race_name = c.race_name
+WHERE c.kind = 'sprint'"""
+
+LATEST_ROUND_SQL = f"""WITH {HEADERS_CTE}, {_chosen_cte("chosen", "TRUE")}
+SELECT season, round_number, race_name, race_date, doc_id FROM chosen WHERE kind = 'results'
+ORDER BY season DESC, round_number DESC LIMIT 1"""
+
+CALENDAR_RACE_LOOKUP_SQL = f"""WITH {HEADERS_CTE}, {SCHEDULE_CTE}, {_chosen_cte("chosen", "TRUE")},
+cal AS (SELECT season, race AS race_name, min(round) AS calendar_round,
+               arg_min(sprint_date IS NOT NULL, round) AS has_sprint
+        FROM schedule GROUP BY season, race)
+SELECT c.season, c.round_number, c.race_name, cal.calendar_round, coalesce(cal.has_sprint, FALSE) AS has_sprint
+FROM chosen c LEFT JOIN cal ON cal.season = c.season AND cal.race_name = c.race_name
+WHERE c.kind = 'results'"""
+
+_MARKS = """
+marks AS (SELECT season, max(round_number) AS mark FROM stored_keys GROUP BY season),
+calendar_seasons AS (SELECT DISTINCT season FROM calendar_feed),
+season_marks AS (
+    SELECT s.season, CAST(coalesce(m.mark, 0) AS INTEGER) AS mark
+    FROM calendar_seasons s LEFT JOIN marks m USING (season)
+)"""
+
+ROUND_MARKS_SQL = f"""WITH {_stored_cte(_BEFORE_CUTOFF)}, {_MARKS}
+SELECT season, mark FROM season_marks"""
+
+NEW_ROUND_GATE_SQL = f"""WITH {_stored_cte(_BEFORE_CUTOFF)}, {_MARKS},
+{_headers_cte("race_feed", prefix="all_")},
+{_chosen_cte("later", f"requested_round = 'last' AND fetched_at >= {_CUTOFF}", headers="all_headers")}
+SELECT l.season, l.round_number, coalesce(m.mark, 0) AS mark, l.round_number > coalesce(m.mark, 0) AS passes
+FROM later l LEFT JOIN season_marks m USING (season)
+WHERE l.kind = 'results'"""
+
+TEAMMATE_HEAD_TO_HEAD_SQL = f"""WITH {STORED_CTE}
+SELECT a.season, a.constructor_id, a.driver_id AS driver_a, b.driver_id AS driver_b,
+       count(DISTINCT a.round_number) AS races,
+       count(DISTINCT CASE WHEN a.position < b.position THEN a.round_number END) AS a_ahead,
+       count(DISTINCT CASE WHEN b.position < a.position THEN a.round_number END) AS b_ahead
+FROM stored_results a JOIN stored_results b
+  ON a.season = b.season AND a.round_number = b.round_number AND a.constructor_id = b.constructor_id
+ AND a.driver_id < b.driver_id
+GROUP BY a.season, a.constructor_id, a.driver_id, b.driver_id"""
+
+DRIVER_ROLLING_FORM_SQL = f"""WITH {STORED_CTE},
+g AS (SELECT r.season, r.round_number, r.driver_id, CAST(coalesce(s.gp, 0) AS INTEGER) AS gp_points
+      FROM stored_results r LEFT JOIN scoring s ON r.position = s.position)
+SELECT season, round_number, driver_id, gp_points,
+       avg(gp_points) OVER (PARTITION BY season, driver_id ORDER BY round_number
+                            ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS form
+FROM g"""
+
+SPRINT_WEEKEND_SUMMARY_SQL = f"""WITH {STORED_CTE},
+wk AS (SELECT season, round_number, max(CASE WHEN position = 1 THEN driver_id END) AS sprint_winner
+       FROM stored_sprint GROUP BY season, round_number),
+rw AS (SELECT season, round_number, max(CASE WHEN position = 1 THEN driver_id END) AS race_winner
+       FROM stored_results GROUP BY season, round_number),
+both_ AS (
+    SELECT s.season, s.round_number, count(DISTINCT s.driver_id) AS both_scored
+    FROM stored_sprint s JOIN stored_results r USING (season, round_number, driver_id)
+    JOIN scoring ss ON ss.position = s.position JOIN scoring gs ON gs.position = r.position
+    WHERE ss.sprint > 0 AND gs.gp > 0 GROUP BY s.season, s.round_number
+)
+SELECT wk.season, wk.round_number, sprint_winner, race_winner,
+       coalesce(sprint_winner = race_winner, FALSE) AS same_winner,
+       CAST(coalesce(both_scored, 0) AS BIGINT) AS both_scored
+FROM wk LEFT JOIN rw USING (season, round_number) LEFT JOIN both_ USING (season, round_number)"""
+
+CONSTRUCTOR_FANTASY_POINTS_SQL = f"""WITH {STORED_CTE}, {_DRIVER_POINTS_CTE}
+SELECT season, constructor_id, arg_max(constructor, round_number) AS constructor,
+       count(DISTINCT round_number) AS races, CAST(sum(points) AS BIGINT) AS points
+FROM round_points WHERE in_results GROUP BY season, constructor_id"""
+
+PLAYER_REGRET_SQL = f"""WITH {FACTS_CTE}, {_DRIVER_POINTS_CTE},
+best AS (SELECT season, round_number, max(points) AS best_possible FROM round_points WHERE in_results
+         GROUP BY season, round_number),
+mine AS (SELECT season, name, round_number, max(total_points) AS best_pick FROM facts
+         WHERE round_number IS NOT NULL GROUP BY season, name, round_number)
+SELECT m.season, m.name, m.round_number, m.best_pick, CAST(b.best_possible AS INTEGER) AS best_possible,
+       CAST(b.best_possible - m.best_pick AS INTEGER) AS regret
+FROM mine m JOIN best b USING (season, round_number)"""
+
+ROUND_LEADERBOARD_TOP10_SQL = f"""WITH {FACTS_CTE},
+per AS (SELECT season, name, round_number, CAST(sum(total_points) AS BIGINT) AS round_points
+        FROM facts WHERE round_number IS NOT NULL GROUP BY season, name, round_number),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY season, round_number ORDER BY round_points DESC) AS INTEGER)
+                     AS place FROM per)
+SELECT season, round_number, name, round_points, place FROM ranked WHERE place <= 10"""
+
+UNMATCHED_PICKS_SQL = f"""WITH {FACTS_CTE},
+um AS (SELECT season, CAST(sheet AS INTEGER) AS round_number, name, race_name, driver, count(*) AS picks
+       FROM scored WHERE round_number IS NULL GROUP BY ALL)
+SELECT u.*,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM stored_results r WHERE r.season = u.season AND r.race_name = u.race_name)
+              THEN 'not raced'
+         WHEN u.driver IS NULL THEN 'no driver'
+         WHEN NOT EXISTS (SELECT 1 FROM stored_results r WHERE r.season = u.season AND r.race_name = u.race_name
+                                                          AND r.driver = u.driver) THEN 'unknown driver'
+         ELSE 'other' END AS cause
+FROM um u"""
+
+PLAYER_LONGEST_STREAK_SQL = f"""WITH {PICKS_CTE},
+entered AS (SELECT DISTINCT season, name, CAST(sheet AS INTEGER) AS r FROM picks WHERE name IS NOT NULL),
+islands AS (SELECT *, r - row_number() OVER (PARTITION BY season, name ORDER BY r) AS g FROM entered),
+runs AS (SELECT season, name, count(*) AS len, min(r) AS start FROM islands GROUP BY season, name, g),
+best AS (SELECT *, row_number() OVER (PARTITION BY season, name ORDER BY len DESC, start) AS rn FROM runs)
+SELECT season, name, CAST(len AS INTEGER) AS longest, CAST(start AS INTEGER) AS streak_start FROM best WHERE rn = 1"""
+
+PLAYER_NAME_VARIANTS_SQL = f"""WITH {PICKS_CTE},
+per AS (SELECT season, name, count(*) AS rows,
+               lower(regexp_replace(name, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) AS norm
+        FROM picks WHERE name IS NOT NULL GROUP BY season, name),
+grp AS (SELECT *, count(*) OVER (PARTITION BY season, norm) AS variants,
+               first_value(name) OVER (PARTITION BY season, norm ORDER BY rows DESC, name) AS canonical
+        FROM per)
+SELECT season, name, canonical, rows FROM grp WHERE variants >= 2"""
+
+FEED_LATENCY_SQL = f"""WITH {HEADERS_CTE}, {_chosen_cte("chosen", "TRUE")},
+starts AS (
+    SELECT c.kind, c.season, c.round_number, c.fetched_at,
+           timezone('UTC', {_utc_instant("h.race_date_text", "h.race_time_text")}) AS race_start
+    FROM chosen c JOIN headers h USING (doc_id)
+),
+before AS (
+    SELECT c.kind, c.season, c.round_number, count(*) FILTER (WHERE k.fetched_at < c.fetched_at) AS polls_before
+    FROM chosen c JOIN chosen_keyed k USING (kind, season, round_number)
+    GROUP BY c.kind, c.season, c.round_number
+)
+SELECT s.kind, s.season, s.round_number, s.race_start,
+       CAST(floor((epoch_us(s.fetched_at) - epoch_us(s.race_start)) / 60000000.0) AS BIGINT) AS delay_minutes,
+       b.polls_before
+FROM starts s JOIN before b USING (kind, season, round_number)"""
+
+RESULT_CORRECTIONS_SQL = f"""WITH {HEADERS_CTE}, {_chosen_cte("chosen", "TRUE")},
+later AS (
+    SELECT h.kind, h.season, h.round_number, h.doc_id, c.doc_id AS first_doc
+    FROM headers h JOIN chosen c USING (kind, season, round_number)
+    WHERE h.reason IS NULL AND (h.fetched_at > c.fetched_at OR (h.fetched_at = c.fetched_at AND h.doc_id > c.doc_id))
+),
+docs AS (SELECT doc_id FROM later UNION SELECT first_doc FROM later),
+entries AS (
+    SELECT p.doc_id, unnest(CASE p.kind WHEN 'results' THEN json_extract(p.j, '$.MRData.RaceTable.Races[0].Results[*]')
+                                      ELSE json_extract(p.j, '$.MRData.RaceTable.Races[0].SprintResults[*]') END) AS e
+    FROM parsed p JOIN docs USING (doc_id)
+),
+pos AS (SELECT doc_id, json_extract_string(e, '$.Driver.driverId') AS driver_id,
+               {_whole("json_extract_string(e, '$.position')")} AS position FROM entries),
+old AS (SELECT l.*, p.driver_id, p.position AS first_position FROM later l JOIN pos p ON p.doc_id = l.first_doc),
+new AS (SELECT l.*, p.driver_id, p.position AS new_position FROM later l JOIN pos p ON p.doc_id = l.doc_id)
+SELECT coalesce(n.kind, o.kind) AS kind, coalesce(n.season, o.season) AS season,
+       coalesce(n.round_number, o.round_number) AS round_number, coalesce(n.doc_id, o.doc_id) AS doc_id,
+       coalesce(n.driver_id, o.driver_id) AS driver_id, o.first_position, n.new_position
+FROM new n FULL JOIN old o
+  ON n.doc_id = o.doc_id AND n.first_doc = o.first_doc AND n.driver_id = o.driver_id
+ AND n.kind = o.kind AND n.season = o.season AND n.round_number = o.round_number
+WHERE o.first_position IS DISTINCT FROM n.new_position"""
+
+LATE_PICKS_SQL = f"""WITH {SCHEDULE_CTE},
+rows_ AS (SELECT p.*, CAST(p.sheet AS INTEGER) AS round_number FROM pick_sheets p
+          WHERE regexp_full_match(p.sheet, '[1-9][0-9]*')),
+firsts AS (SELECT season, sheet, min(exported_at) AS first_at FROM rows_ GROUP BY season, sheet),
+deadlines AS (SELECT season, round AS round_number,
+                     TRY_CAST(CAST(qualifying_date AS VARCHAR) || ' ' || qualifying_time AS TIMESTAMP) AS deadline
+              FROM schedule),
+late AS (
+    SELECT r.season, r.round_number, r.name, r.driver, d.deadline, r.exported_at = f.first_at AS in_first,
+           CASE WHEN regexp_full_match(r.submitted_at, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                THEN TRY_STRPTIME(r.submitted_at, '%m/%d/%Y %H:%M:%S') END AS submitted
+    FROM rows_ r JOIN deadlines d USING (season, round_number) JOIN firsts f USING (season, sheet)
+    WHERE d.deadline IS NOT NULL
+)
+SELECT season, round_number, name, driver, submitted,
+       CAST(floor((epoch_us(submitted) - epoch_us(any_value(deadline))) / 60000000.0) AS BIGINT) AS minutes_late,
+       bool_or(in_first) AS in_first_export
+FROM late WHERE submitted IS NOT NULL AND submitted >= deadline
+GROUP BY season, round_number, name, driver, submitted"""
+
+CALENDAR_REVISIONS_SQL = f"""WITH {SCHEDULE_CTE},
+pairs AS (SELECT season, lag(doc_id) OVER (PARTITION BY season ORDER BY fetched_at, doc_id) AS from_doc,
+                 doc_id AS to_doc FROM cal_usable),
+vr AS (SELECT doc_id, unnest(json_extract(j, '$.MRData.RaceTable.Races[*]')) AS r FROM cal_usable),
+races AS (SELECT doc_id, json_extract_string(r, '$.raceName') AS race,
+                 {_whole("json_extract_string(r, '$.round')")} AS round, json_extract_string(r, '$.date') AS date
+          FROM vr),
+newer AS (SELECT p.season, p.from_doc, p.to_doc, r.race, r.round AS new_round, r.date AS new_date
+          FROM pairs p JOIN races r ON r.doc_id = p.to_doc WHERE p.from_doc IS NOT NULL),
+older AS (SELECT p.season, p.from_doc, p.to_doc, r.race, r.round AS old_round, r.date AS old_date
+          FROM pairs p JOIN races r ON r.doc_id = p.from_doc WHERE p.from_doc IS NOT NULL),
+both_ AS (
+    SELECT coalesce(n.season, o.season) AS season, coalesce(n.from_doc, o.from_doc) AS from_doc,
+           coalesce(n.to_doc, o.to_doc) AS to_doc, coalesce(n.race, o.race) AS race,
+           CASE WHEN o.to_doc IS NULL THEN 'added' WHEN n.to_doc IS NULL THEN 'dropped'
+                WHEN o.old_round IS DISTINCT FROM n.new_round THEN 'renumbered'
+                WHEN o.old_date IS DISTINCT FROM n.new_date THEN 'moved' END AS change,
+           o.old_round, n.new_round
+    FROM newer n FULL JOIN older o
+      ON n.season = o.season AND n.from_doc = o.from_doc AND n.to_doc = o.to_doc AND n.race = o.race
+)
+SELECT * FROM both_ WHERE change IS NOT NULL"""
+
+ROSTER_CHANGES_SQL = """WITH ros AS (
+    SELECT doc_id, season, fetched_at, payload::JSON AS j FROM roster_feed WHERE json_valid(payload)
+),
+chain AS (SELECT season, lag(doc_id) OVER (ORDER BY fetched_at, doc_id) AS from_doc, doc_id AS to_doc FROM ros),
+members AS (
+    SELECT DISTINCT doc_id, driver_id FROM (
+        SELECT doc_id, json_extract_string(d, '$.driverId') AS driver_id
+        FROM (SELECT doc_id, unnest(json_extract(j, '$.MRData.DriverTable.Drivers[*]')) AS d FROM ros))
+    WHERE driver_id IS NOT NULL
+),
+newer AS (SELECT c.season, c.from_doc, c.to_doc, m.driver_id FROM chain c JOIN members m ON m.doc_id = c.to_doc
+          WHERE c.from_doc IS NOT NULL),
+older AS (SELECT c.season, c.from_doc, c.to_doc, m.driver_id FROM chain c JOIN members m ON m.doc_id = c.from_doc
+          WHERE c.from_doc IS NOT NULL)
+SELECT coalesce(n.season, o.season) AS season, coalesce(n.from_doc, o.from_doc) AS from_doc,
+       coalesce(n.to_doc, o.to_doc) AS to_doc, coalesce(n.driver_id, o.driver_id) AS driver_id,
+       CASE WHEN o.driver_id IS NULL THEN 'joined' ELSE 'left' END AS change
+FROM newer n FULL JOIN older o ON n.to_doc = o.to_doc AND n.driver_id = o.driver_id
+WHERE n.driver_id IS NULL OR o.driver_id IS NULL"""
+
+FASTEST_LAP_MASK_SQL = f"""WITH {HEADERS_CTE}, {_chosen_cte("chosen", "TRUE")},
+res_docs AS (SELECT doc_id, season, round_number, race_name, race_date FROM chosen WHERE kind = 'results'),
+{_flatten_cte("flat", "res_docs", "results")},
+faulty AS (SELECT DISTINCT season, race_name FROM chosen WHERE kind = 'results' AND season = 2024
+           AND round_number = 8)
+SELECT race_name, race_date, race_year, round_number, position, points,
+       CASE WHEN EXISTS (SELECT 1 FROM faulty x WHERE x.season = flat.season AND x.race_name = flat.race_name)
+            THEN NULL ELSE fastest_lap_rank END AS fastest_lap_rank,
+       driver, driver_id, constructor, constructor_id, grid, status, season
+FROM flat"""
+
+RAW_FEED_ARCHIVE_SQL = "SELECT kind, season, payload FROM race_feed"
+
+ROUND_CSV_EXPORT_SQL = f"""WITH {HEADERS_CTE}, {_chosen_cte("chosen", "TRUE")},
+res_docs AS (SELECT doc_id, season, round_number, race_name, race_date FROM chosen WHERE kind = 'results'),
+spr_docs AS (SELECT doc_id, season, round_number, race_name, race_date FROM chosen WHERE kind = 'sprint'),
+{_flatten_cte("res", "res_docs", "results")},
+{_flatten_cte("spr", "spr_docs", "sprint")},
+rows_ AS (SELECT 'results' AS kind, * FROM res
+          UNION ALL SELECT 'sprint' AS kind, race_name, race_date, race_year, round_number, position, points,
+                           NULL AS fastest_lap_rank, driver, driver_id, constructor, constructor_id, grid, status,
+                           season FROM spr)
+SELECT kind || '_' || season || '_' || round_number || '_' || replace(race_name, ' ', '') AS export_key, *
+FROM rows_"""
+
+PICKS_CSV_EXPORT_SQL = f"""WITH {PICKS_CTE}
+SELECT 'picks_' || season || '_' || sheet AS export_key, season, name, race_date, race_name, driver FROM picks"""
+
+FEED_HEALTH_STREAM_SQL = f"""WITH {HEADERS_CTE}
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', fetched_at))) AS window_start, kind,
+       count(*) AS documents, count(*) FILTER (WHERE reason IS NULL) AS valid,
+       count(*) FILTER (WHERE http_status <> 200) AS errors, count(*) FILTER (WHERE reason = 'json') AS broken
+FROM headers GROUP BY ALL"""
+
+# The refresh, incremental and streaming forms must store exactly what the batch queries compute.
+LEAGUE_REFRESH_SQL = EXTENDED_FACTS_SQL
+INCREMENTAL_FACT_REFRESH_SQL = EXTENDED_FACTS_SQL
+ROUND_STREAM_LOAD_SQL = LIVE_ROUND_LOAD_SQL
+PICKS_STREAM_LOAD_SQL = PICKS_INGEST_SQL
+LIVE_STANDINGS_STREAM_SQL = SEASON_STANDINGS_SQL
