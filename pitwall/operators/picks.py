@@ -48,14 +48,22 @@ def typed_picks(rows: DataFrame) -> DataFrame:
                        "race_name", "driver")
 
 
-def picks_to_load(pick_sheets: DataFrame, stored_tabs: DataFrame | None = None) -> DataFrame:
-    """Rows of each accepted tab's earliest export, skipping tabs already stored.
+def tabs_to_load(pick_sheets: DataFrame, stored_tabs: DataFrame | None = None) -> DataFrame:
+    """(season, sheet, exported_at) of the tabs to load, materialised and broadcast-hinted when small.
 
     ``stored_tabs`` holds (season, sheet) of tabs already in the picks table.
-    Every row of the chosen export is kept, exact repeats included.
     """
     tabs = first_exports(pick_sheets)
     if stored_tabs is not None:
         tabs = tabs.join(stored_tabs.select("season", "sheet").distinct(), ["season", "sheet"], "left_anti")
-    chosen = pick_sheets.join(bounded_broadcast(tabs), ["season", "sheet", "exported_at"], "left_semi")
-    return typed_picks(chosen)
+    return bounded_broadcast(tabs)
+
+
+def rows_of_tabs(pick_sheets: DataFrame, tabs: DataFrame) -> DataFrame:
+    """Typed rows of the given tab exports; every row is kept, exact repeats included."""
+    return typed_picks(pick_sheets.join(tabs, ["season", "sheet", "exported_at"], "left_semi"))
+
+
+def picks_to_load(pick_sheets: DataFrame, stored_tabs: DataFrame | None = None) -> DataFrame:
+    """Rows of each accepted tab's earliest export, skipping tabs already stored."""
+    return rows_of_tabs(pick_sheets, tabs_to_load(pick_sheets, stored_tabs))

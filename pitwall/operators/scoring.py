@@ -60,11 +60,14 @@ def _lookup(scoring: DataFrame, key: str, column: str, alias: str) -> DataFrame:
     return scoring.select(F.col("position").alias(key), F.col(column).alias(alias))
 
 
-def score_picks(picks: DataFrame, results: DataFrame, sprint: DataFrame, scoring: DataFrame) -> DataFrame:
+def score_picks(picks: DataFrame, results: DataFrame, sprint: DataFrame, scoring: DataFrame,
+                sides_stored: bool = False) -> DataFrame:
     """Every pick with its matching results and sprint rows and the points they earn.
 
     Left joins on (season, driver, race_name) with exact text: every pick
     survives, NULL keys never match, and duplicate right-hand rows multiply.
+    ``sides_stored`` says results and sprint rows are already stored or
+    checkpointed, so their size check needs no extra materialisation.
     """
     res = results.select("season", "driver", "race_name", "race_year", "round_number", "driver_id",
                          "constructor", "constructor_id", "grid",
@@ -124,8 +127,10 @@ def standings_by_key(fine: DataFrame) -> DataFrame:
     season_rank = _rank_from_histogram(season_hist, ["season"], "rank_best_week").drop("n")
     round_hist = fine.groupBy("season", "round_number", "total_points").agg(F.sum("n").alias("n"))
     round_rank = _rank_from_histogram(round_hist, ["season", "round_number"], "rank_individual_gp").drop("n")
-    keyed = per_player.join(bounded_broadcast(season_rank), ["season", "total_points"])
-    return join_null_safe(keyed, bounded_broadcast(round_rank), ["season", "round_number", "total_points"])
+    # Both rank tables come from the checkpointed key counts, so counting them is cheap.
+    keyed = per_player.join(bounded_broadcast(season_rank, materialize=False), ["season", "total_points"])
+    return join_null_safe(keyed, bounded_broadcast(round_rank, materialize=False),
+                          ["season", "round_number", "total_points"])
 
 
 def extended_facts(scored: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -133,7 +138,7 @@ def extended_facts(scored: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataF
     fine = key_counts(scored).checkpoint(eager=True)
     keyed = standings_by_key(fine)
     hot = bounded_broadcast(fine.where(F.col("n") > hot_key_rows).select(
-        *STANDINGS_KEY, F.ceil(F.col("n") / F.lit(hot_key_rows)).cast("int").alias("_salts")))
+        *STANDINGS_KEY, F.ceil(F.col("n") / F.lit(hot_key_rows)).cast("int").alias("_salts")), materialize=False)
     left = join_null_safe(scored, hot, STANDINGS_KEY, "left").withColumn(
         "_salt", F.when(F.col("_salts").isNull(), F.lit(0))
         .otherwise(F.pmod(F.monotonically_increasing_id(), F.col("_salts"))).cast("int"))

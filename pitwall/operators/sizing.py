@@ -15,20 +15,22 @@ from pitwall.session import scratch_root
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise ``df`` once and hint a broadcast only if it has at most ``max_rows`` rows.
-
-    The side is written with a reliable checkpoint (under the shared
-    checkpoint folder), which cuts its lineage so the count and the join read
-    the same materialised rows, and survives the loss of an executor.  Above
-    the bound the plain DataFrame is returned and the join shuffles, with AQE
-    free to split skewed partitions.
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = True) -> DataFrame:
+    """Hint a broadcast of ``df`` only if it has at most ``max_rows`` rows.
+
+    By default the side is first written with a reliable checkpoint (under the
+    shared checkpoint folder), which cuts its lineage so the count and the join
+    read the same rows, and survives the loss of an executor.  Callers pass
+    ``materialize=False`` for sides that are already stored or checkpointed,
+    where counting is cheap.  Above the bound the DataFrame is returned
+    unhinted and the join shuffles, with AQE free to split skewed partitions.
     """
-    scratch_root(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
-    if fixed.count() <= max_rows:
-        return F.broadcast(fixed)
-    return fixed
+    if materialize:
+        scratch_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

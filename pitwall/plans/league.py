@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.calendar import roster, schedule
 from pitwall.operators.feed import chosen_documents
 from pitwall.operators.flatten import results_rows, sprint_rows
-from pitwall.operators.picks import picks_to_load
+from pitwall.operators.picks import rows_of_tabs, tabs_to_load
 from pitwall.operators.rounds import RoundBatch, header_rows, league_rounds
 from pitwall.operators.scoring import extended_facts, score_picks
 from pitwall.session import scratch_root
@@ -76,14 +76,23 @@ class League:
     def sprint(self) -> DataFrame:
         return self.stored.sprint
 
+    @cached_property
+    def tabs(self) -> DataFrame:
+        """(season, sheet, exported_at) of the earliest export of every accepted tab (small, materialised)."""
+        return tabs_to_load(self.landing.pick_sheets)
+
     @cached_property
     def picks(self) -> DataFrame:
         """The stored picks table: earliest export of every accepted tab, text as typed."""
-        return picks_to_load(self.landing.pick_sheets)
+        return rows_of_tabs(self.landing.pick_sheets, self.tabs)
+
+    def pick_seasons(self) -> list[int]:
+        """Seasons with picks, read from the small tab table rather than from the picks."""
+        return sorted(r[0] for r in self.tabs.select("season").distinct().collect())
 
     @cached_property
     def scored(self) -> DataFrame:
-        return score_picks(self.picks, self.results, self.sprint, self.landing.scoring)
+        return score_picks(self.picks, self.results, self.sprint, self.landing.scoring, sides_stored=True)
 
     @cached_property
     def facts(self) -> DataFrame:

@@ -155,16 +155,18 @@ def extended_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Extended facts of every season, written as season partitions and read back."""
     lg = _league(spark, folder)
     wh = _warehouse(spark, "extended-facts")
-    seasons = loads.seasons_of(lg.picks.select("season").unionByName(lg.results.select("season")))
-    wh.replace_seasons("extended_facts", lg.facts, seasons, non_empty=loads.seasons_of(lg.picks))
+    with_picks = lg.pick_seasons()
+    seasons = sorted(set(with_picks) | set(loads.seasons_of(lg.results)))
+    wh.replace_seasons("extended_facts", lg.facts, seasons, non_empty=with_picks)
     return wh.read("extended_facts").select(*EXTENDED_COLUMNS)
 
 
 def basic_facts(spark: SparkSession, folder: str) -> DataFrame:
     lg = _league(spark, folder)
     wh = _warehouse(spark, "basic-facts")
-    seasons = loads.seasons_of(lg.picks.select("season").unionByName(lg.results.select("season")))
-    wh.replace_seasons("basic_facts", _basic(lg.scored), seasons, non_empty=loads.seasons_of(lg.picks))
+    with_picks = lg.pick_seasons()
+    seasons = sorted(set(with_picks) | set(loads.seasons_of(lg.results)))
+    wh.replace_seasons("basic_facts", _basic(lg.scored), seasons, non_empty=with_picks)
     return wh.read("basic_facts").select(*BASIC_COLUMNS)
 
 
@@ -417,7 +419,7 @@ def feed_health_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------- sketches and models
 
-# The season the learned models are judged on; earlier seasons are training data.
+# The season the learned models are evaluated on; earlier seasons are training data.
 CURRENT_SEASON = 2026
 
 
