@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.sizing import bounded_broadcast, join_null_safe
+from pitwall.operators.sizing import bounded_broadcast, join_null_safe, materialized
 
 # Rows of one standings key that a single task should handle; hotter keys are salted.
 HOT_KEY_ROWS = 2_000_000
@@ -135,7 +135,7 @@ def standings_by_key(fine: DataFrame) -> DataFrame:
 
 def extended_facts(scored: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Scored picks with running totals, ranks and player averages per season."""
-    fine = key_counts(scored).checkpoint(eager=True)
+    fine = materialized(key_counts(scored))
     keyed = standings_by_key(fine)
     hot = bounded_broadcast(fine.where(F.col("n") > hot_key_rows).select(
         *STANDINGS_KEY, F.ceil(F.col("n") / F.lit(hot_key_rows)).cast("int").alias("_salts")), materialize=False)

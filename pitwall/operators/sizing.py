@@ -15,6 +15,21 @@ from pitwall.session import scratch_root
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def seasons_of(df: DataFrame) -> list[int]:
+    """Distinct seasons of a DataFrame, as a short driver-side list (one value per season)."""
+    return sorted(r[0] for r in df.select("season").distinct().collect() if r[0] is not None)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` with a reliable checkpoint under the shared checkpoint folder and return it.
+
+    Cuts the lineage, so later jobs read these rows instead of recomputing
+    them, and the rows survive the loss of an executor.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = True) -> DataFrame:
     """Hint a broadcast of ``df`` only if it has at most ``max_rows`` rows.
 
@@ -26,8 +41,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materia
     unhinted and the join shuffles, with AQE free to split skewed partitions.
     """
     if materialize:
-        scratch_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
+        df = materialized(df)
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -20,6 +20,7 @@ from pitwall.operators.flatten import results_rows, sprint_rows
 from pitwall.operators.picks import rows_of_tabs, tabs_to_load
 from pitwall.operators.rounds import RoundBatch, header_rows, league_rounds
 from pitwall.operators.scoring import extended_facts, score_picks
+from pitwall.operators.sizing import materialized
 from pitwall.session import scratch_root
 from pitwall.sources.landing import Landing, read_landing
 
@@ -34,7 +35,7 @@ class League:
 
     def _fix(self, df: DataFrame) -> DataFrame:
         """Materialise a small derived table with a reliable checkpoint (cuts lineage, survives executor loss)."""
-        return df.checkpoint(eager=True)
+        return materialized(df)
 
     @cached_property
     def headers(self) -> DataFrame:

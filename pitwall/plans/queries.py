@@ -20,6 +20,7 @@ from pitwall.operators.picks import PICKS_COLUMNS, sheet_catalogue as _sheet_cat
 from pitwall.operators.picks import sheet_gate as _sheet_gate
 from pitwall.operators.scoring import BASIC_COLUMNS, EXTENDED_COLUMNS, basic_facts as _basic
 from pitwall.plans import exports, loads
+from pitwall.operators.sizing import materialized
 from pitwall.plans.league import League
 from pitwall.plans.warehouse import Warehouse
 from pitwall.session import new_run_dir
@@ -352,7 +353,7 @@ def typed_table_export(spark: SparkSession, folder: str, url: str | None = None)
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    return out.checkpoint(eager=True)
+    return materialized(out)
 
 
 # --------------------------------------------------------------- streaming
