@@ -74,14 +74,18 @@ def race_slug(race_name: Column) -> Column:
 
 
 def eastern_wall_clock(text: Column) -> Column:
-    """Form time stamp 'MM/DD/YYYY HH:MM:SS' as a wall-clock value (NTZ); NULL if malformed."""
-    parts = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-    ok = text.rlike(parts)
+    """Form time stamp 'MM/DD/YYYY HH:MM:SS' as a wall-clock value (NTZ); NULL if malformed.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, parts, i).cast("int")
+    One pattern test fixes the layout, so the parts are read by position; no
+    zone rule is applied, and an impossible date or time gives NULL.
+    """
+    ok = text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
 
-    return F.when(ok, F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), part(6)))
+    return F.when(ok, F.try_make_timestamp_ntz(part(7, 4), part(1, 2), part(4, 2), part(12, 2), part(15, 2),
+                                               part(18, 2)))
 
 
 def whole_minutes_between(start: Column, end: Column) -> Column:

@@ -87,6 +87,14 @@ class Warehouse:
         (rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partitions(table)).parquet(self.path(table)))
 
+    def reset(self, table: str, seasons: Iterable[int] | None = None) -> None:
+        """Empty a table while keeping its declared schema: all of it, or only the given seasons."""
+        empty = self.spark.createDataFrame([], self.schema(table))
+        if seasons is None:
+            (empty.write.mode("overwrite").partitionBy(*self.partitions(table)).parquet(self.path(table)))
+            return
+        self.replace_seasons(table, empty, seasons, non_empty=[])
+
     def replace_seasons(self, table: str, rows: DataFrame, seasons: Iterable[int],
                         non_empty: Iterable[int] | None = None) -> None:
         """Replace the partitions of ``seasons`` with ``rows``, leaving all other seasons' files untouched.
@@ -103,7 +111,10 @@ class Warehouse:
             return
         keep = set(non_empty)
         empty_schema = T.StructType([f for f in self.schema(table).fields if f.name != "season"])
+        inner = [c for c in self.partitions(table) if c != "season"]
         for season in seasons:
             if season not in keep:
-                (self.spark.createDataFrame([], empty_schema).write.mode("overwrite")
-                 .parquet(f"{self.path(table)}/season={season}"))
+                writer = self.spark.createDataFrame([], empty_schema).write.mode("overwrite")
+                if inner:
+                    writer = writer.partitionBy(*inner)
+                writer.parquet(f"{self.path(table)}/season={season}")

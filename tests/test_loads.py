@@ -119,3 +119,15 @@ def test_refresh_rewrites_only_touched_seasons(spark, scratch):
     assert (older["total_points"], newer["total_points"]) == (25, 19)
     assert (older["cumulative_points"], newer["cumulative_points"]) == (25, 44)
     assert older["avg_individual_points_gp"] == 22.0 and older["rank_best_week"] == 1
+
+
+def test_reset_empties_a_table_or_some_seasons_and_keeps_the_schema(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = spark.createDataFrame([(2024, "1", "Kim", None, "Race 1", "Ada Ames"),
+                                  (2025, "1", "Kim", None, "Race 1", "Ada Ames")], wh.schema("picks"))
+    wh.append("picks", rows)
+    wh.reset("picks", seasons=[2024])
+    assert [r["season"] for r in wh.read("picks").collect()] == [2025]
+    wh.reset("picks")
+    back = wh.read("picks")
+    assert back.count() == 0 and back.schema == wh.schema("picks")
