@@ -91,7 +91,8 @@ class Warehouse:
         """Empty a table while keeping its declared schema: all of it, or only the given seasons."""
         empty = self.spark.createDataFrame([], self.schema(table))
         if seasons is None:
-            (empty.write.mode("overwrite").partitionBy(*self.partitions(table)).parquet(self.path(table)))
+            (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy(*self.partitions(table)).parquet(self.path(table)))
             return
         self.replace_seasons(table, empty, seasons, non_empty=[])
 
@@ -114,7 +115,9 @@ class Warehouse:
         inner = [c for c in self.partitions(table) if c != "season"]
         for season in seasons:
             if season not in keep:
-                writer = self.spark.createDataFrame([], empty_schema).write.mode("overwrite")
+                # Static mode: the whole season folder is replaced, whatever the session default.
+                writer = (self.spark.createDataFrame([], empty_schema).write.mode("overwrite")
+                          .option("partitionOverwriteMode", "static"))
                 if inner:
                     writer = writer.partitionBy(*inner)
                 writer.parquet(f"{self.path(table)}/season={season}")
