@@ -131,3 +131,16 @@ def test_reset_empties_a_table_or_some_seasons_and_keeps_the_schema(spark, scrat
     wh.reset("picks")
     back = wh.read("picks")
     assert back.count() == 0 and back.schema == wh.schema("picks")
+
+
+def test_refresh_of_a_season_without_picks_drops_its_old_facts(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    feed = [_round(1, 1, at(1), season=2024, requested="1"), _round(2, 1, at(2))]
+    landing = _landing(spark, feed, picks=[_pick("Kim", 1, season=2024), _pick("Kim", 1)])
+    landing = landing.replace(calendar_feed=_calendar(spark, 2024).unionByName(_calendar(spark, 2025)))
+    loads.league_refresh(wh, landing)
+    assert wh.read("extended_facts").where("season = 2024").count() == 1
+    wh.reset("picks", seasons=[2024])
+    loads.refresh_facts(wh, landing.scoring, [2024], "extended_facts")
+    facts = wh.read("extended_facts")
+    assert facts.where("season = 2024").count() == 0 and facts.where("season = 2025").count() == 1
