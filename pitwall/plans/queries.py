@@ -465,3 +465,9 @@ def pick_popularity_forecast(spark: SparkSession, folder: str, season: int = CUR
 
     lg = _league(spark, folder)
     return models.pick_popularity_forecast(lg.picks, lg.roster, season)
+
+
+def points_lost_to_typos(spark: SparkSession, folder: str) -> DataFrame:
+    """Points each player would gain if misspelt driver names were repaired to their unique roster match."""
+    lg = _league(spark, folder)
+    return quality.points_lost_to_typos(lg.picks, lg.roster, lg.results, lg.sprint, lg.landing.scoring)

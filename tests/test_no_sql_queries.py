@@ -196,3 +196,45 @@ def test_typed_export_round_trips_every_stored_row(spark, small):
     want = Counter(r["season"] for r in facts.select("season").collect())
     assert {s: n for (t, s), n in counts.items() if t == "extended_facts"} == dict(want)
     assert {t for t, _ in counts} == {"results", "sprint", "schedule", "extended_facts"}
+
+
+def _score_by_hand(picks, results, sprint, scoring):
+    """Total points per (season, name) under the league's left-join rules, in plain Python."""
+    res = defaultdict(list)
+    for r in results:
+        res[(r["season"], r["driver"], r["race_name"])].append(r)
+    spr = defaultdict(list)
+    for r in sprint:
+        spr[(r["season"], r["driver"], r["race_name"])].append(r)
+    totals = Counter()
+    for p in picks:
+        key = (p["season"], p["driver"], p["race_name"])
+        rs = res.get(key) or [None]
+        ss = spr.get(key) or [None]
+        for r in rs:
+            for s in ss:
+                pts = 0
+                if r is not None:
+                    pts += scoring.get(r["position"], {}).get("gp", 0)
+                    pts += scoring.get(r["fastest_lap_rank"], {}).get("fastest_lap", 0)
+                if s is not None:
+                    pts += scoring.get(s["position"], {}).get("sprint", 0)
+                totals[(p["season"], p["name"])] += pts
+    return totals
+
+
+def test_points_lost_to_typos_match_brute_force(spark, odd, league):
+    scoring = {r["position"]: r.asDict() for r in league.landing.scoring.collect()}
+    results, sprint = league.results.collect(), league.sprint.collect()
+    picks = [r.asDict() for r in league.picks.select("season", "name", "race_name", "driver").collect()]
+    fixes = {(r["season"], r["driver"]): r["suggestion"]
+             for r in queries.driver_name_suggestions(spark, odd).collect()}
+    repaired = [dict(p, driver=fixes.get((p["season"], p["driver"]), p["driver"])) for p in picks]
+    changed = Counter((p["season"], p["name"]) for p in picks if (p["season"], p["driver"]) in fixes)
+    before = _score_by_hand(picks, results, sprint, scoring)
+    after = _score_by_hand(repaired, results, sprint, scoring)
+    want = {k: (n, before[k], after[k], after[k] - before[k]) for k, n in changed.items()}
+    got = {(r["season"], r["name"]): (r["repaired_picks"], r["points_as_scored"], r["points_repaired"],
+                                      r["points_lost"])
+           for r in queries.points_lost_to_typos(spark, odd).collect()}
+    assert got == want
