@@ -30,16 +30,19 @@ SPRINT_DDL = RESULT_DDL.replace("fastest_lap_rank INT, ", "")
 
 
 def flatten_entries(race_feed: DataFrame, chosen: DataFrame, kind: str,
-                    pit_lane_grid: int | None = None) -> DataFrame:
+                    pit_lane_grid: int | None = None, chosen_fixed: bool = False) -> DataFrame:
     """One typed row per entry of the first race of each chosen response of ``kind``.
 
     ``chosen`` needs doc_id, season, round_number, race_name and race_date (as
     produced by :func:`pitwall.operators.feed.chosen_documents`).  With
     ``pit_lane_grid`` set, a grid of 0 (pit-lane start) becomes that value.
+    ``chosen_fixed`` says ``chosen`` derives from materialised headers, so its
+    size check can count it directly instead of checkpointing it first.
     """
     picked = chosen.where(F.col("kind") == kind).select(
         "doc_id", "season", "round_number", "race_name", "race_date")
-    docs = race_feed.select("doc_id", "payload").join(bounded_broadcast(picked), "doc_id")
+    docs = race_feed.select("doc_id", "payload").join(bounded_broadcast(picked, materialize=not chosen_fixed),
+                                                      "doc_id")
     race = first_race(F.from_json("payload", RACE_PAYLOAD))
     rows = docs.select("season", "round_number", "race_name", "race_date",
                        F.explode(entries_of(F.lit(kind), race)).alias("e"))
@@ -65,13 +68,14 @@ def flatten_entries(race_feed: DataFrame, chosen: DataFrame, kind: str,
     return typed.select(*(RESULT_COLUMNS if kind == "results" else SPRINT_COLUMNS))
 
 
-def results_rows(race_feed: DataFrame, chosen: DataFrame, pit_lane_grid: int | None = None) -> DataFrame:
-    return flatten_entries(race_feed, chosen, "results", pit_lane_grid)
+def results_rows(race_feed: DataFrame, chosen: DataFrame, pit_lane_grid: int | None = None,
+                 chosen_fixed: bool = False) -> DataFrame:
+    return flatten_entries(race_feed, chosen, "results", pit_lane_grid, chosen_fixed)
 
 
-def sprint_rows(race_feed: DataFrame, chosen: DataFrame) -> DataFrame:
+def sprint_rows(race_feed: DataFrame, chosen: DataFrame, chosen_fixed: bool = False) -> DataFrame:
     """Sprint rows never remap the grid: 0 stays 0."""
-    return flatten_entries(race_feed, chosen, "sprint")
+    return flatten_entries(race_feed, chosen, "sprint", chosen_fixed=chosen_fixed)
 
 
 def mask_fastest_lap(results: DataFrame, faulty: DataFrame | Iterable[tuple[int, str]]) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import whole_number
 from pitwall.operators.feed import chosen_documents, round_rejects, with_headers
 from pitwall.operators.flatten import results_rows, sprint_rows
+from pitwall.operators.sizing import materialized
 
 LIVE = "live"
 BACKFILL = "backfill"
@@ -116,6 +117,9 @@ def plan_rounds(race_feed: DataFrame, headers: DataFrame, schedule: DataFrame, m
                 stored_keys: DataFrame | None = None) -> RoundBatch:
     """Plan one load over the given response headers (already restricted to live or numbered polls).
 
+    ``headers`` should be materialised (see :func:`pitwall.operators.sizing.materialized`):
+    they are read by several branches of the plan.
+
     ``stored_keys`` holds (season, round_number) of rounds already stored.
     ``race_feed`` is only used to re-read the payloads of chosen responses.
     """
@@ -136,6 +140,8 @@ def plan_rounds(race_feed: DataFrame, headers: DataFrame, schedule: DataFrame, m
                 .select("season", "round_number", F.col("sprint_doc_id").alias("doc_id"))
                 .join(chosen.where(F.col("kind") == "sprint")
                       .select("doc_id", "kind", "race_name", "race_date"), "doc_id"))
+    # The document lists depend on the gate (and, for live loads, on the backfill before
+    # it), so they are checkpointed once before their size check and broadcast.
     results = results_rows(race_feed, res_docs, pit_lane_grid=grid)
     sprint = sprint_rows(race_feed, spr_docs)
     invalid = round_rejects(headers).select(*REJECT_COLUMNS)
@@ -159,7 +165,7 @@ def league_rounds(race_feed: DataFrame, schedule: DataFrame, stored_keys: DataFr
     a round is never stored twice.
     """
     if headers is None:
-        headers = header_rows(race_feed)
+        headers = materialized(header_rows(race_feed))
     bf = plan_rounds(race_feed, is_numbered(headers), schedule, BACKFILL, stored_keys)
     seen = bf.loaded if stored_keys is None else stored_keys.select("season", "round_number").unionByName(bf.loaded)
     lv = plan_rounds(race_feed, is_live(headers), schedule, LIVE, seen)

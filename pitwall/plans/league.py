@@ -57,11 +57,11 @@ class League:
     @cached_property
     def flat_results(self) -> DataFrame:
         """Rows of every chosen results response, grid as sent."""
-        return self._fix(results_rows(self.landing.race_feed, self.chosen))
+        return self._fix(results_rows(self.landing.race_feed, self.chosen, chosen_fixed=True))
 
     @cached_property
     def flat_sprint(self) -> DataFrame:
-        return self._fix(sprint_rows(self.landing.race_feed, self.chosen))
+        return self._fix(sprint_rows(self.landing.race_feed, self.chosen, chosen_fixed=True))
 
     @cached_property
     def stored(self) -> RoundBatch:
