@@ -31,4 +31,7 @@ def test_standings_windows_never_cover_a_whole_season_of_picks(spark, small):
     assert windows
     for line in windows:
         spec = line.split("windowspecdefinition(", 1)[1]
-        assert spec.startswith("season#") and "name#" in spec.split(",")[1], line
+        per_player = spec.startswith("season#") and "name#" in spec.split(",")[1]
+        # Ranks are windows over score histograms: they sum the count column n, one row per score.
+        over_histogram = line.split("Window [", 1)[1].startswith("sum(n#")
+        assert per_player or over_histogram, line
