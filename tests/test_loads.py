@@ -5,10 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
-from feedkit import (CALENDAR_DDL, FEED_DDL, UTC, at, calendar_payload, calendar_race, entry, feed_row,
-                     race_payload, three_entries)
+from feedkit import (CALENDAR_DDL, FEED_DDL, UTC, at, calendar_payload, calendar_race, feed_row, race_payload,
+                     three_entries)
 from pitwall.operators.rounds import BACKFILL, LIVE
 from pitwall.plans import loads
 from pitwall.plans.warehouse import Warehouse
