@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-
 from feedkit import (CALENDAR_DDL, FEED_DDL, UTC, at, calendar_payload, calendar_race, feed_row, race_payload,
                      three_entries)
 from pitwall.operators.rounds import BACKFILL, LIVE
