@@ -471,3 +471,10 @@ def points_lost_to_typos(spark: SparkSession, folder: str) -> DataFrame:
     """Points each player would gain if misspelt driver names were repaired to their unique roster match."""
     lg = _league(spark, folder)
     return quality.points_lost_to_typos(lg.picks, lg.roster, lg.results, lg.sprint, lg.landing.scoring)
+
+
+def deadline_adjusted_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Season standings counting only picks submitted before each round's qualifying start."""
+    lg = _league(spark, folder)
+    return quality.deadline_adjusted_standings(lg.landing.pick_sheets, lg.tabs, lg.schedule, lg.results,
+                                               lg.sprint, lg.landing.scoring)

@@ -743,3 +743,46 @@ INCREMENTAL_FACT_REFRESH_SQL = EXTENDED_FACTS_SQL
 ROUND_STREAM_LOAD_SQL = LIVE_ROUND_LOAD_SQL
 PICKS_STREAM_LOAD_SQL = PICKS_INGEST_SQL
 LIVE_STANDINGS_STREAM_SQL = SEASON_STANDINGS_SQL
+
+DEADLINE_ADJUSTED_STANDINGS_SQL = f"""WITH {STORED_CTE},
+tabs AS (
+    SELECT season, sheet, min(exported_at) AS exported_at FROM pick_sheets
+    WHERE regexp_full_match(sheet, '[1-9][0-9]*') GROUP BY season, sheet
+),
+chosen_rows AS (
+    SELECT p.*, CAST(p.sheet AS INTEGER) AS round_number
+    FROM pick_sheets p JOIN tabs t ON p.season = t.season AND p.sheet = t.sheet AND p.exported_at = t.exported_at
+),
+deadlines AS (
+    SELECT * FROM (SELECT season, round AS round_number,
+                          TRY_CAST(CAST(qualifying_date AS VARCHAR) || ' ' || qualifying_time AS TIMESTAMP) AS deadline
+                   FROM schedule) WHERE deadline IS NOT NULL
+),
+flagged AS (
+    SELECT c.season, c.name, c.race_name, c.driver,
+           coalesce(CASE WHEN regexp_full_match(c.submitted_at,
+                                                '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                         THEN TRY_STRPTIME(c.submitted_at, '%m/%d/%Y %H:%M:%S') END >= d.deadline, FALSE) AS late
+    FROM chosen_rows c LEFT JOIN deadlines d USING (season, round_number)
+),
+on_time_scored AS (
+    SELECT f.season, f.name, r.round_number,
+           coalesce(g.gp, 0) + coalesce(sp.sprint, 0) + coalesce(fl.fastest_lap, 0) AS total_points
+    FROM flagged f
+    LEFT JOIN stored_results r ON f.season = r.season AND f.driver = r.driver AND f.race_name = r.race_name
+    LEFT JOIN stored_sprint s ON f.season = s.season AND f.driver = s.driver AND f.race_name = s.race_name
+    LEFT JOIN scoring g ON r.position = g.position
+    LEFT JOIN scoring sp ON s.position = sp.position
+    LEFT JOIN scoring fl ON r.fastest_lap_rank = fl.position
+    WHERE NOT f.late
+),
+tbl AS (
+    SELECT season, name, CAST(sum(total_points) AS BIGINT) AS total_points, count(*) AS picks,
+           count(DISTINCT round_number) AS rounds
+    FROM on_time_scored GROUP BY season, name
+),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY season ORDER BY total_points DESC) AS INTEGER) AS standing
+           FROM tbl),
+dropped AS (SELECT season, name, count(*) FILTER (WHERE late) AS late_picks FROM flagged GROUP BY season, name)
+SELECT r.season, r.name, r.total_points, r.picks, r.rounds, r.standing, coalesce(d.late_picks, 0) AS late_picks
+FROM ranked r LEFT JOIN dropped d ON r.season = d.season AND r.name IS NOT DISTINCT FROM d.name"""
