@@ -12,7 +12,10 @@ Plan shape at scale:
   come from windows over a player's few per-round rows; the two ranks come from
   per-season and per-round histograms of scores, which hold one row per
   distinct score.  A single join brings the results back to the picks.
-* that join is keyed by (season, name, round_number, total_points), so one
+* that join broadcasts the standings table while it has at most
+  ``STANDINGS_BROADCAST_KEYS`` rows (one per player, round and score), so
+  picks are not shuffled at all.  Beyond that it shuffles, keyed by
+  (season, name, round_number, total_points), so one
   player - or a group of identical picks - holding a large share of all rows
   would land in one task.  The grouped count already says how many rows each
   key has; keys above ``HOT_KEY_ROWS`` are split over several salt values
@@ -31,6 +34,10 @@ from pitwall.operators.sizing import bounded_broadcast, join_null_safe, material
 # Rows of one standings key that a single task should handle; hotter keys are salted.
 HOT_KEY_ROWS = 2_000_000
 
+# Standings rows (one per season, player, round and score) up to which the
+# standings table is broadcast to the picks instead of shuffling both sides.
+STANDINGS_BROADCAST_KEYS = 1_000_000
+
 STANDINGS_KEY = ["season", "name", "round_number", "total_points"]
 
 BASIC_COLUMNS = ["season", "name", "race_date", "race_year", "race_name", "round_number", "driver",
@@ -133,10 +140,19 @@ def standings_by_key(fine: DataFrame) -> DataFrame:
                           ["season", "round_number", "total_points"])
 
 
-def extended_facts(scored: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Scored picks with running totals, ranks and player averages per season."""
+def extended_facts(scored: DataFrame, hot_key_rows: int = HOT_KEY_ROWS,
+                   broadcast_keys: int = STANDINGS_BROADCAST_KEYS) -> DataFrame:
+    """Scored picks with running totals, ranks and player averages per season.
+
+    The standings table has one row per (season, player, round, score).  Up to
+    ``broadcast_keys`` rows it is broadcast and the picks are not shuffled at
+    all; above that the join shuffles both sides, with hot keys salted.
+    """
     fine = materialized(key_counts(scored))
     keyed = standings_by_key(fine)
+    if fine.count() <= broadcast_keys:
+        joined = join_null_safe(scored, F.broadcast(keyed), STANDINGS_KEY, "left")
+        return joined.select(*EXTENDED_COLUMNS)
     hot = bounded_broadcast(fine.where(F.col("n") > hot_key_rows).select(
         *STANDINGS_KEY, F.ceil(F.col("n") / F.lit(hot_key_rows)).cast("int").alias("_salts")), materialize=False)
     left = join_null_safe(scored, hot, STANDINGS_KEY, "left").withColumn(

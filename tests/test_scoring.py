@@ -53,8 +53,9 @@ def _league(spark, remap_grid=None):
     return picks, results, sprint, scoring
 
 
-def test_worked_example(spark):
-    facts = extended_facts(score_picks(*_league(spark)))
+@pytest.mark.parametrize("broadcast_keys", [1_000_000, 0])
+def test_worked_example(spark, broadcast_keys):
+    facts = extended_facts(score_picks(*_league(spark)), broadcast_keys=broadcast_keys)
     rows = facts.collect()
     assert len(rows) == len(PICKS)
     for r in rows:
@@ -120,7 +121,7 @@ def test_one_fact_row_per_pick_when_result_keys_are_unique(spark, small):
 def test_salting_hot_standings_keys_changes_nothing(spark, small):
     lg = League(spark, small)
     plain = extended_facts(lg.scored)
-    salted = extended_facts(lg.scored, hot_key_rows=1)
+    salted = extended_facts(lg.scored, hot_key_rows=1, broadcast_keys=0)
     assert salted.count() == plain.count()
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
 
@@ -132,7 +133,7 @@ def test_identical_picks_of_one_hot_key_are_spread_over_salts(spark):
     for _ in range(6):
         hot = hot.unionByName(hot)
     many = picks.unionByName(hot.limit(40))
-    facts = extended_facts(score_picks(many, results, sprint, scoring), hot_key_rows=4)
+    facts = extended_facts(score_picks(many, results, sprint, scoring), hot_key_rows=4, broadcast_keys=0)
     p1 = facts.where((F.col("name") == "p1") & (F.col("race_name") == "A"))
     assert p1.count() == 41
     assert {r["cumulative_points"] for r in p1.collect()} == {41 * 25}
