@@ -1,4 +1,7 @@
-"""Calendar flattening with US Eastern sessions, driver rosters, and worksheet tab handling."""
+"""Calendar flattening with US Eastern sessions, driver rosters, and worksheet tab handling.
+
+Calendars, driver lists and worksheet rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 

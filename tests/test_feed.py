@@ -1,4 +1,7 @@
-"""Response validity, choice of one response per round, flattening and rejects."""
+"""Response validity, choice of one response per round, flattening and rejects.
+
+Every payload here is made up for the tests (see ``feedkit``): drivers, teams and races are invented.
+"""
 
 from __future__ import annotations
 

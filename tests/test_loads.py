@@ -1,4 +1,7 @@
-"""Loads against a warehouse: gates, gap filling, sprint rule, replays, retries and season isolation."""
+"""Loads against a warehouse: gates, gap filling, sprint rule, replays, retries and season isolation.
+
+Responses, calendars and picks here are made up for the tests.
+"""
 
 from __future__ import annotations
 
