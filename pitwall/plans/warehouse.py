@@ -67,7 +67,11 @@ class Warehouse:
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
     def exists(self, table: str) -> bool:
-        fs, p = self._fs_path(self.path(table))
+        return self.path_exists(self.path(table))
+
+    def path_exists(self, path: str) -> bool:
+        """Whether a path exists, on whatever file system the session's Hadoop configuration reaches."""
+        fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
     def read(self, table: str) -> DataFrame:
