@@ -332,7 +332,7 @@ def raw_feed_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_table_export(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
-    """Copy stored results, sprint, schedule and extended facts to a JDBC database, then count per table.
+    """Copy stored results, sprint, schedule and both fact tables to a JDBC database, then count per table.
 
     Without ``url`` an embedded Derby database in the run folder is used; it is
     opened inside this Spark process only, which suits a single-machine run.
@@ -341,10 +341,12 @@ def typed_table_export(spark: SparkSession, folder: str, url: str | None = None)
     wh = _warehouse(spark, "typed-export")
     landing = read_landing(spark, folder)
     loads.league_refresh(wh, landing)
+    loads.refresh_facts(wh, landing.scoring, loads.seasons_of(wh.read("picks").select("season", "sheet")),
+                        "basic_facts")
     url = url or f"jdbc:derby:{wh.root}/derby-db;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby:") else {}
     counts = []
-    for table in ("results", "sprint", "schedule", "extended_facts"):
+    for table in ("results", "sprint", "schedule", "basic_facts", "extended_facts"):
         df = wh.read(table)
         exports.export_table_jdbc(df, url, table, mode="replace", seasons=loads.seasons_of(df), properties=props)
         back = spark.read.jdbc(url, table, properties=props)

@@ -195,7 +195,8 @@ def test_typed_export_round_trips_every_stored_row(spark, small):
     facts = queries.league_refresh(spark, small)
     want = Counter(r["season"] for r in facts.select("season").collect())
     assert {s: n for (t, s), n in counts.items() if t == "extended_facts"} == dict(want)
-    assert {t for t, _ in counts} == {"results", "sprint", "schedule", "extended_facts"}
+    assert {s: n for (t, s), n in counts.items() if t == "basic_facts"} == dict(want)
+    assert {t for t, _ in counts} == {"results", "sprint", "schedule", "basic_facts", "extended_facts"}
 
 
 def _score_by_hand(picks, results, sprint, scoring):
