@@ -1,6 +1,6 @@
 """Loads against a warehouse: gates, gap filling, sprint rule, replays, retries and season isolation.
 
-Responses, calendars and picks here are made up for the tests.
+Apart from the landed test tables, responses, calendars and picks here are made up for the tests.
 """
 
 from __future__ import annotations
@@ -8,12 +8,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from feedkit import (CALENDAR_DDL, FEED_DDL, UTC, at, calendar_payload, calendar_race, feed_row, race_payload,
                      three_entries)
-from pitwall.operators.rounds import BACKFILL, LIVE
+from pitwall.operators.rounds import BACKFILL, LIVE, header_rows
 from pitwall.plans import loads
 from pitwall.plans.warehouse import Warehouse
-from pitwall.sources.landing import PICK_SHEETS, Landing
+from pitwall.sources.landing import PICK_SHEETS, Landing, read_landing
 
 SCORING = [(1, 25, 8, 1), (2, 18, 7, 0), (3, 15, 6, 0)]
 
@@ -145,3 +147,35 @@ def test_refresh_of_a_season_without_picks_drops_its_old_facts(spark, scratch):
     loads.refresh_facts(wh, landing.scoring, [2024], "extended_facts")
     facts = wh.read("extended_facts")
     assert facts.where("season = 2024").count() == 0 and facts.where("season = 2025").count() == 1
+
+
+def test_backfill_equals_round_by_round_loading_and_seasons_are_independent(spark, small, scratch):
+    landing = read_landing(spark, small)
+    # Numbered polls of two backfilled seasons, the second with a round that can never load.
+    keyed = header_rows(landing.race_feed).select("doc_id", "season", "round_number")
+    feed = (landing.race_feed.drop("season").join(keyed, "doc_id")
+            .where(F.col("season").isin(2020, 2021) & (F.col("round_number") <= 9))
+            .select("doc_id", "kind", "season", "requested_round", "fetched_at", "http_status", "payload",
+                    "round_number"))
+    one_job = Warehouse(spark, os.path.join(scratch, "one"))
+    loads.load_calendars(one_job, landing.calendar_feed)
+    loads.load_rounds(one_job, feed.drop("round_number"), BACKFILL, "basic_facts")
+
+    by_round = Warehouse(spark, os.path.join(scratch, "rounds"))
+    loads.load_calendars(by_round, landing.calendar_feed)
+    for r in range(1, 10):
+        loads.load_rounds(by_round, feed.where(F.col("round_number") == r).drop("round_number"), BACKFILL,
+                          "basic_facts")
+
+    by_season = Warehouse(spark, os.path.join(scratch, "seasons"))
+    loads.load_calendars(by_season, landing.calendar_feed)
+    for season in (2021, 2020):
+        loads.load_rounds(by_season, feed.where(F.col("season") == season).drop("round_number"), BACKFILL,
+                          "basic_facts")
+
+    for table in ("results", "sprint", "rejects"):
+        want = one_job.read(table)
+        for other in (by_round, by_season):
+            got = other.read(table)
+            assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, table
+    assert one_job.read("rejects").where("season = 2021 and round_number = 8").count() == 1
