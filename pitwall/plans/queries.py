@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import calendar as cal
 from pitwall.operators import feed, gates, league, quality, racing
+from pitwall.operators import picks as pick_ops
+from pitwall.operators import scoring as scoring_ops
 from pitwall.operators.flatten import RESULT_COLUMNS, SPRINT_COLUMNS, mask_fastest_lap
-from pitwall.operators.picks import PICKS_COLUMNS, sheet_catalogue as _sheet_catalogue
-from pitwall.operators.picks import sheet_gate as _sheet_gate
-from pitwall.operators.scoring import BASIC_COLUMNS, EXTENDED_COLUMNS, basic_facts as _basic
-from pitwall.plans import exports, loads
+from pitwall.operators.picks import PICKS_COLUMNS
+from pitwall.operators.scoring import BASIC_COLUMNS, EXTENDED_COLUMNS
 from pitwall.operators.sizing import materialized
+from pitwall.plans import exports, loads
 from pitwall.plans.league import League
 from pitwall.plans.warehouse import Warehouse
 from pitwall.session import new_run_dir
@@ -167,7 +168,7 @@ def basic_facts(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, "basic-facts")
     with_picks = lg.pick_seasons()
     seasons = sorted(set(with_picks) | set(loads.seasons_of(lg.results)))
-    wh.replace_seasons("basic_facts", _basic(lg.scored), seasons, non_empty=with_picks)
+    wh.replace_seasons("basic_facts", scoring_ops.basic_facts(lg.scored), seasons, non_empty=with_picks)
     return wh.read("basic_facts").select(*BASIC_COLUMNS)
 
 
@@ -237,11 +238,11 @@ def player_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sheet_gate(spark: SparkSession, folder: str) -> DataFrame:
-    return _sheet_gate(read_landing(spark, folder).pick_sheets)
+    return pick_ops.sheet_gate(read_landing(spark, folder).pick_sheets)
 
 
 def sheet_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    return _sheet_catalogue(read_landing(spark, folder).pick_sheets)
+    return pick_ops.sheet_catalogue(read_landing(spark, folder).pick_sheets)
 
 
 def driver_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
