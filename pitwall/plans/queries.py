@@ -430,7 +430,9 @@ CURRENT_SEASON = 2026
 def approx_player_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     from pitwall.operators.sketches import player_total_quantiles
 
-    return player_total_quantiles(league.season_standings(_league(spark, folder).facts))
+    facts = _league(spark, folder).facts
+    totals = facts.groupBy("season", "name").agg(F.sum("total_points").cast("bigint").alias("total_points"))
+    return player_total_quantiles(totals)
 
 
 def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
