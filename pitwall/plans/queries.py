@@ -173,35 +173,37 @@ def basic_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --------------------------------------------------------- league analytics
+# Reports over fact rows that use only per-pick columns read the scored picks:
+# they are the fact rows one for one, without the standings columns.
 
 def player_round_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return league.player_round_scores(_league(spark, folder).facts)
+    return league.player_round_scores(_league(spark, folder).scored)
 
 
 def season_standings(spark: SparkSession, folder: str) -> DataFrame:
-    return league.season_standings(_league(spark, folder).facts)
+    return league.season_standings(_league(spark, folder).scored)
 
 
 def round_leaderboard_top10(spark: SparkSession, folder: str) -> DataFrame:
-    return league.round_leaderboard(league.player_round_scores(_league(spark, folder).facts), top=10)
+    return league.round_leaderboard(league.player_round_scores(_league(spark, folder).scored), top=10)
 
 
 def driver_pick_value(spark: SparkSession, folder: str) -> DataFrame:
-    return league.driver_pick_value(_league(spark, folder).facts)
+    return league.driver_pick_value(_league(spark, folder).scored)
 
 
 def points_variance_by_driver(spark: SparkSession, folder: str) -> DataFrame:
-    return league.points_variance_by_driver(_league(spark, folder).facts)
+    return league.points_variance_by_driver(_league(spark, folder).scored)
 
 
 def constructor_pick_share(spark: SparkSession, folder: str) -> DataFrame:
-    return league.constructor_pick_share(_league(spark, folder).facts)
+    return league.constructor_pick_share(_league(spark, folder).scored)
 
 
 def player_regret(spark: SparkSession, folder: str) -> DataFrame:
     lg = _league(spark, folder)
     best = racing.hindsight_best_pick(lg.results, lg.sprint, lg.landing.scoring)
-    return league.player_regret(lg.facts, best)
+    return league.player_regret(lg.scored, best)
 
 
 def unmatched_picks(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,7 +432,7 @@ CURRENT_SEASON = 2026
 def approx_player_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     from pitwall.operators.sketches import player_total_quantiles
 
-    facts = _league(spark, folder).facts
+    facts = _league(spark, folder).scored
     totals = facts.groupBy("season", "name").agg(F.sum("total_points").cast("bigint").alias("total_points"))
     return player_total_quantiles(totals)
 
