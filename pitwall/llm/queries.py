@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import bpe, decontamination, language
 from pitwall.llm.near_duplicates import near_duplicates
+from pitwall.llm.repeated_bytes import drop_repeated_bytes
+from pitwall.llm.repeated_words import drop_repeated_passages
 from pitwall.llm.secret_scan import secret_spans
 
 
@@ -53,3 +55,15 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of shingles and its group of near duplicates, named by the smallest doc_id."""
     return near_duplicates(_read(spark, folder, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words without the 50-word passages of earlier documents."""
+    return drop_repeated_passages(_read(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes without the 400-byte strings that occur more than once in all texts."""
+    return drop_repeated_bytes(_read(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -69,6 +69,11 @@ def range_hashes(terms: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.nd
     return mix((sums[end] - sums[first]) * down[first])
 
 
+def byte_items(data: np.ndarray) -> np.ndarray:
+    """A fingerprint for every single byte."""
+    return _BYTE[data]
+
+
 def words(data: np.ndarray, starts: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Fingerprint, first byte and end of every word, and each text's first word (one more entry: the end)."""
     if not len(data):
