@@ -182,13 +182,13 @@ def with_repeats(docs: DataFrame, windows: Windows, search: Search, keep_first:
     docs.select("owner", "order", "text").mapInArrow(_cut(windows), "owner long, least long, key long, content long, first int, n int").write.parquet(f"{path}/runs")
     runs = spark.read.parquet(f"{path}/runs")
 
-    contents = runs.groupBy("key", "content").agg(F.count("*").alias("copies"), F.min("least").alias("least"), F.min(F.struct("owner", "first", "n")).alias("source"))
+    contents = runs.groupBy("key", "content").agg(F.count("*").alias("copies"), F.min("least").alias("least"), *[F.first(c).alias(c) for c in ("owner", "first", "n")])
     shared = contents.groupBy("key").agg(F.sum("copies").alias("runs"), F.count("*").alias("contents")).where("runs > 1").drop("runs")
     contents.join(shared, "key").write.parquet(f"{path}/contents")
     contents = spark.read.parquet(f"{path}/contents")
     # Copies of one content that meet nothing else under their key repeat as a whole; sorting bytes could not add to that.
     whole = F.lit(False) if keep_first else F.col("contents") == 1
-    wanted = contents.where(~whole).select("source.owner", F.struct("key", "content", "copies", "least", "contents", "source.first", "source.n").alias("run")).groupBy("owner").agg(F.collect_list("run").alias("runs"))
+    wanted = contents.where(~whole).select("owner", F.struct("key", "content", "copies", "least", "contents", "first", "n").alias("run")).groupBy("owner").agg(F.collect_list("run").alias("runs"))
     if contents.where(~whole).count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     docs.join(wanted, "owner").select("text", "runs").mapInArrow(_pieces(windows), "key long, content long, copies long, least long, contents long, data binary").write.parquet(f"{path}/pieces")
@@ -200,7 +200,7 @@ def with_repeats(docs: DataFrame, windows: Windows, search: Search, keep_first:
     span = F.struct("at", (F.col("at") + 1).alias("end"), "least")
     answers = answers.union(single.select("content", "at", "window").join(counted, "window").groupBy("content").agg(F.collect_list(span).alias("spans")))
     if not keep_first:
-        all_of_it = F.array(F.struct(F.lit(0).alias("at"), F.col("source.n").alias("end"), F.lit(0).cast("long").alias("least")))
+        all_of_it = F.array(F.struct(F.lit(0).alias("at"), F.col("n").alias("end"), F.lit(0).cast("long").alias("least")))
         answers = answers.union(contents.where(whole).select("content", all_of_it))
 
     repeated = F.filter("spans", lambda s: s.least < F.col("least")) if keep_first else F.col("spans")

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import bpe, decontamination, language
+from pitwall.llm.main_text import extract_main_text
 from pitwall.llm.near_duplicates import near_duplicates
+from pitwall.llm.nearest import nearest_neighbours
 from pitwall.llm.repeated_bytes import drop_repeated_bytes
 from pitwall.llm.repeated_words import drop_repeated_passages
 from pitwall.llm.secret_scan import secret_spans
@@ -67,3 +69,14 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes without the 400-byte strings that occur more than once in all texts."""
     return drop_repeated_bytes(_read(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding."""
+    return nearest_neighbours(_read(spark, folder, "embeddings"), "vec_id % 100 = 0")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = _read(spark, folder, "pages").select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
