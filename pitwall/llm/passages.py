@@ -30,8 +30,6 @@ from pitwall.session import new_run_dir
 
 #: Most contents of one key that a shard takes.
 SHARD_CONTENTS = 5_000
-#: Most rows of positions (about 40 bytes each) that are broadcast to the documents; beyond it both sides are shuffled.
-BROADCAST_ROWS = 600_000
 #: Shards are searched in blocks of about this many bytes of text.
 BLOCK_BYTES = 1 << 21
 
@@ -189,8 +187,6 @@ def with_repeats(docs: DataFrame, windows: Windows, search: Search, keep_first:
     # Copies of one content that meet nothing else under their key repeat as a whole; sorting bytes could not add to that.
     whole = F.lit(False) if keep_first else F.col("contents") == 1
     wanted = contents.where(~whole).select("owner", F.struct("key", "content", "copies", "least", "contents", "first", "n").alias("run")).groupBy("owner").agg(F.collect_list("run").alias("runs"))
-    if contents.where(~whole).count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
     docs.join(wanted, "owner").select("text", "runs").mapInArrow(_pieces(windows), "key long, content long, copies long, least long, contents long, data binary").write.parquet(f"{path}/pieces")
     pieces = spark.read.parquet(f"{path}/pieces")
     few = pieces.where(F.col("contents") <= SHARD_CONTENTS).select("key", "content", "copies", "least", "data")
@@ -208,8 +204,6 @@ def with_repeats(docs: DataFrame, windows: Windows, search: Search, keep_first:
     found = runs.select("owner", "least", "content", "first").join(answers, "content").select("owner", moved.alias("spans")).where(F.size("spans") > 0)
     found.groupBy("owner").agg(F.flatten(F.collect_list("spans")).alias("repeats")).write.parquet(f"{path}/repeats")
     repeats = spark.read.parquet(f"{path}/repeats")
-    if (repeats.select(F.sum(F.size("repeats"))).first()[0] or 0) <= BROADCAST_ROWS:
-        repeats = F.broadcast(repeats)
     return docs.join(repeats, "owner", "left").select("doc_id", "text", "repeats")
 
 

@@ -21,7 +21,7 @@ def matching_statistics(pieces: list[Piece], size: int = WINDOW_WORDS) -> Iterat
 
     All pieces are indexed, then each is streamed against the index.  What all windows of a run share occurs
     wherever one of them does, and the whole run only where all do.  If both have the same smallest order, so has every
-    window between; otherwise the run is halved.
+    window between; otherwise the run is halved.  For a single window both are the window itself.
     """
     data = b"\n".join(p.data for p in pieces)
     starts = np.concatenate(([0], np.cumsum([len(p.data) + 1 for p in pieces])))
@@ -39,11 +39,14 @@ def matching_statistics(pieces: list[Piece], size: int = WINDOW_WORDS) -> Iterat
         return np.minimum.reduceat(least, np.stack((low, high), axis=1).ravel())[::2]
 
     spans: list[list[tuple[int, int, int]]] = [[] for _ in pieces]
+    own = np.array([p.least for p in pieces])
     piece, at, end = np.arange(len(pieces)), np.zeros(len(pieces), np.int64), np.diff(bounds) - size + 1
     while len(piece):
-        whole = earliest(first[piece] + at, first[piece] + end - 1 + size)
-        shared = earliest(first[piece] + end - 1, first[piece] + at + size)
-        same = (whole == shared) | (end - at == 1)
+        # No window can be later than its own piece, nor earlier than what all windows of the run share.
+        shared, whole = earliest(first[piece] + end - 1, first[piece] + at + size), own[piece].copy()
+        unsure = np.flatnonzero(shared < whole)
+        whole[unsure] = earliest(first[piece[unsure]] + at[unsure], first[piece[unsure]] + end[unsure] - 1 + size)
+        same = whole == shared
         for p, a, b, c in zip(piece[same].tolist(), at[same].tolist(), end[same].tolist(), whole[same].tolist(), strict=True):
             spans[p].append((a, b, c))
         piece, at, end = piece[~same], at[~same], end[~same]
