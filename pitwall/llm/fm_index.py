@@ -28,12 +28,18 @@ class BitVector:
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in order, by doubling the compared length."""
-    rank, step, n = symbols.astype(np.int64), 1, len(symbols)
+    """Start positions of all suffixes in order, by doubling the compared length; it starts with as many symbols as 62 bits hold."""
+    n, bits = len(symbols), int(symbols.max() + 1).bit_length()
+    step = max(1, 62 // bits)
+    padded = np.concatenate((symbols.astype(np.int64) + 1, np.zeros(step, np.int64)))
+    packed = padded[:n]
+    for k in range(1, step):
+        packed = packed << bits | padded[k:n + k]
+    rank = np.unique(packed, return_inverse=True)[1]
     while True:
         following = np.zeros(n, np.int64)
-        following[:-step or None] = rank[step:] + 1
-        pair = rank * (max(n, int(rank.max())) + 2) + following
+        following[:-step] = rank[step:] + 1
+        pair = rank * (n + 1) + following
         order = np.argsort(pair)
         fresh = np.ones(n, np.int64)
         fresh[1:] = pair[order[1:]] != pair[order[:-1]]

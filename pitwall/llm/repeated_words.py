@@ -36,7 +36,9 @@ def matching_statistics(pieces: list[Piece], size: int = WINDOW_WORDS) -> Iterat
 
     def earliest(start: np.ndarray, end: np.ndarray) -> np.ndarray:
         low, high = index.search(text, start, end)
-        return np.minimum.reduceat(least, np.stack((low, high), axis=1).ravel())[::2]
+        by_place, out = np.argsort(low), np.empty(len(low), np.int64)  # else the gaps between ranges cost more than the ranges
+        out[by_place] = np.minimum.reduceat(least, np.stack((low, high), axis=1)[by_place].ravel())[::2]
+        return out
 
     spans: list[list[tuple[int, int, int]]] = [[] for _ in pieces]
     own = np.array([p.least for p in pieces])

@@ -30,7 +30,7 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the base and of its inverse, modulo 2**64."""
     if len(_powers[0]) < n:
         for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            table = np.full(max(n, SLICE_BYTES + 1), base & _MASK, np.uint64)
+            table = np.full(max(1 << n.bit_length(), 2 * SLICE_BYTES), base & _MASK, np.uint64)
             table[0] = 1
             _powers[k] = np.multiply.accumulate(table)
     return _powers[0][:n], _powers[1][:n]
