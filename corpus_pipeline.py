@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import bpe, decontamination, language, near_duplicates, secret_scan
+from pitwall.llm.text_arrays import bound_batches
 from pitwall.session import new_run_dir
 
 #: Below this score no language's classifier claims a text; texts of a few words already score more.
@@ -22,6 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Without any labelled text there is nothing to learn from, and texts with letters stay as they are.
     """
+    bound_batches(spark)
     if docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.fit(docs).predict(F.col("text"))
@@ -31,24 +33,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near duplicates."""
+    bound_batches(spark)
     return near_duplicates.keep_one(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    bound_batches(spark)
     return decontamination.drop_leaked(docs, spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace every secret in the texts by a mark."""
+    bound_batches(spark)
     return secret_scan.redact_secrets(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add each text's ``token_ids`` and ``n_tokens``; ``text`` is what the ids decode to."""
-    spec = bpe.read_vocabulary()
-    docs = docs.withColumn("token_ids", bpe.encode(F.col("text"), spec))
-    return docs.withColumn("n_tokens", F.size("token_ids").cast("long")).withColumn("text", bpe.decode(F.col("token_ids"), spec))
+    bound_batches(spark)
+    docs = docs.withColumn("__coded", bpe.round_trip(F.col("text"), bpe.read_vocabulary()))
+    return docs.withColumns({"text": F.col("__coded.text"), "token_ids": F.col("__coded.ids"), "n_tokens": F.size("__coded.ids").cast("long")}).drop("__coded")
 
 
 STAGES = [

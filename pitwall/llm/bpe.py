@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 #: How byte-level BPE splits text before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A task forgets its distinct words beyond this many and goes on with an empty table; results don't depend on it.
-TABLE_WORDS = 200_000
+TABLE_WORDS = 300_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -46,7 +47,12 @@ class WordTable:
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
         self.find = regex.compile(WORD_PATTERN).findall
-        self.ids: dict[str, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """The table: each word's number, and by number where its ids start in ``ids`` and how many there are."""
+        self.number: dict[str, int] = {}
+        self.ids, self.start, self.length = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def split(self, text: str) -> list[str]:
         """The words of a text; special tokens stay whole."""
@@ -56,15 +62,23 @@ class WordTable:
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """Ids of each text; null and empty texts have none."""
-        if len(self.ids) > TABLE_WORDS:
-            self.ids.clear()
+        if len(self.number) > TABLE_WORDS:
+            self._forget()
         split = [self.split(t) if t else [] for t in texts]
-        fresh = list({w for words in split for w in words} - self.ids.keys())
-        for word, code in zip(fresh, self.tokenizer.encode_batch(fresh, add_special_tokens=False), strict=True):
-            self.ids[word] = np.array(code.ids, np.int32)
-        rows = [np.concatenate([self.ids[w] for w in words]) if words else np.zeros(0, np.int32) for words in split]
-        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
+        fresh = list(set(chain.from_iterable(split)) - self.number.keys())
+        codes = [code.ids for code in self.tokenizer.encode_batch(fresh, add_special_tokens=False)]
+        length = np.fromiter(map(len, codes), np.int64, len(codes))
+        self.number.update(zip(fresh, range(len(self.number), len(self.number) + len(fresh)), strict=True))
+        self.start = np.append(self.start, len(self.ids) + np.cumsum(length) - length)
+        self.length = np.append(self.length, length)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(codes), np.int32, int(length.sum())))
+
+        words = np.cumsum([0, *map(len, split)])
+        number = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64, int(words[-1]))
+        length = self.length[number]
+        ends = np.concatenate(([0], np.cumsum(length)))
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.start[number] - ends[:-1], length)]
+        return pa.ListArray.from_arrays(pa.array(ends[words].astype(np.int32)), pa.array(ids))
 
 
 @cache
@@ -87,25 +101,33 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
+def _encoded(texts: pa.Array, spec: str) -> pa.Array:
+    table, step = _word_table(spec), 256
+    return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(table.encode(texts[k:k + step].to_pylist()) for k in range(0, len(texts), step))])
+
+
+def _decoded(rows: pa.Array, spec: str) -> pa.Array:
+    piece = _pieces(spec).__getitem__
+    return pa.array([b"".join(map(piece, row.values.to_pylist())).decode("utf-8", "replace") if row.is_valid else None for row in rows], pa.string())
+
+
 def encode(text: Column, spec: str) -> Column:
     """The ids of each whole text as array<int>, as the tokenizer's own encoding without added tokens; empty for null.
 
     ``spec`` is a tokenizer's JSON.  It is a few MB whatever the data, so it travels with the tasks.
     """
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        table, step = _word_table(spec), 256
-        parts = [table.encode(texts[k:k + step].to_pylist()) for k in range(0, len(texts), step)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-
-    return ids(text)
+    return F.arrow_udf(lambda texts: _encoded(texts, spec), "array<int>")(text)
 
 
 def decode(ids: Column, spec: str) -> Column:
     """The text of each array of ids, special tokens included; bytes that are not UTF-8 become replacement characters."""
-    @F.arrow_udf("string")
-    def text(rows: pa.Array) -> pa.Array:
-        piece = _pieces(spec).__getitem__
-        return pa.array([b"".join(map(piece, row.values.to_numpy())).decode("utf-8", "replace") if row.is_valid else None for row in rows], pa.string())
+    return F.arrow_udf(lambda rows: _decoded(rows, spec), "string")(ids)
+
+
+def round_trip(text: Column, spec: str) -> Column:
+    """``ids`` as from ``encode`` and the ``text`` that they decode to, in one pass."""
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, spec)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, spec)], ["ids", "text"])
 
-    return text(ids)
+    return F.arrow_udf(both, "struct<ids:array<int>,text:string>")(text)

@@ -12,9 +12,11 @@ from pitwall.llm.nearest import nearest_neighbours
 from pitwall.llm.repeated_bytes import drop_repeated_bytes
 from pitwall.llm.repeated_words import drop_repeated_passages
 from pitwall.llm.secret_scan import secret_spans
+from pitwall.llm.text_arrays import bound_batches
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
@@ -34,10 +36,10 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of the ids and of the text that they decode to."""
     spec = bpe.read_vocabulary(vocabulary)
-    ids = _read(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), spec).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode(F.col("ids"), spec), 256).alias("decoded_sha256"))
+    coded = _read(spark, folder, "documents").select("doc_id", bpe.round_trip(F.col("text"), spec).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("coded.ids", ","), 256).alias("ids_sha256"),
+                        F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
