@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import cache
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: How byte-level BPE splits text before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A task forgets its distinct words beyond this many and goes on with an empty table; results don't depend on it.
-TABLE_WORDS = 300_000
+TABLE_WORDS = 150_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -40,6 +40,7 @@ class WordTable:
         import regex
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -81,12 +82,6 @@ class WordTable:
         return pa.ListArray.from_arrays(pa.array(ends[words].astype(np.int32)), pa.array(ids))
 
 
-@cache
-def _word_table(spec: str) -> WordTable:
-    return WordTable(spec)
-
-
-@cache
 def _pieces(spec: str) -> list[bytes]:
     """The bytes of each id."""
     letters, parsed = _byte_letters(), json.loads(spec)
@@ -101,33 +96,45 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
-def _encoded(texts: pa.Array, spec: str) -> pa.Array:
-    table, step = _word_table(spec), 256
+def _encoded(texts: pa.Array, table: WordTable) -> pa.Array:
+    step = 256
     return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(table.encode(texts[k:k + step].to_pylist()) for k in range(0, len(texts), step))])
 
 
-def _decoded(rows: pa.Array, spec: str) -> pa.Array:
-    piece = _pieces(spec).__getitem__
-    return pa.array([b"".join(map(piece, row.values.to_pylist())).decode("utf-8", "replace") if row.is_valid else None for row in rows], pa.string())
+def _decoded(rows: pa.Array, pieces: list[bytes]) -> pa.Array:
+    return pa.array([b"".join(map(pieces.__getitem__, row.values.to_pylist())).decode("utf-8", "replace") if row.is_valid else None for row in rows], pa.string())
 
 
 def encode(text: Column, spec: str) -> Column:
     """The ids of each whole text as array<int>, as the tokenizer's own encoding without added tokens; empty for null.
 
-    ``spec`` is a tokenizer's JSON.  It is a few MB whatever the data, so it travels with the tasks.
+    ``spec`` is a tokenizer's JSON.  It is a few MB whatever the data, so it travels with the tasks.  Tables live as long as
+    their task.
     """
-    return F.arrow_udf(lambda texts: _encoded(texts, spec), "array<int>")(text)
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = WordTable(spec)
+        for texts in batches:
+            yield _encoded(texts, table)
+
+    return F.arrow_udf(ids, "array<int>")(text)
 
 
 def decode(ids: Column, spec: str) -> Column:
     """The text of each array of ids, special tokens included; bytes that are not UTF-8 become replacement characters."""
-    return F.arrow_udf(lambda rows: _decoded(rows, spec), "string")(ids)
+    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = _pieces(spec)
+        for rows in batches:
+            yield _decoded(rows, pieces)
+
+    return F.arrow_udf(text, "string")(ids)
 
 
 def round_trip(text: Column, spec: str) -> Column:
     """``ids`` as from ``encode`` and the ``text`` that they decode to, in one pass."""
-    def both(texts: pa.Array) -> pa.Array:
-        ids = _encoded(texts, spec)
-        return pa.StructArray.from_arrays([ids, _decoded(ids, spec)], ["ids", "text"])
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table, pieces = WordTable(spec), _pieces(spec)
+        for texts in batches:
+            ids = _encoded(texts, table)
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, pieces)], ["ids", "text"])
 
     return F.arrow_udf(both, "struct<ids:array<int>,text:string>")(text)

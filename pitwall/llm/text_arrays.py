@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 #: Rows of long texts that travel between Spark and Python at once.
 BATCH_ROWS = 1000
 
