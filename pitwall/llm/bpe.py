@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: How byte-level BPE splits text before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A task forgets its distinct words beyond this many and goes on with an empty table; results don't depend on it.
-TABLE_WORDS = 150_000
+TABLE_WORDS = 100_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -33,18 +33,34 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+class Vocabulary:
+    """Pieces and special tokens of a byte-level BPE tokenizer whose ids follow the order of its merges."""
+
+    def __init__(self, spec: str):
+        parsed, letters = json.loads(spec), _byte_letters()
+        self.ranks = {bytes(letters[c] for c in piece): i for piece, i in parsed["model"]["vocab"].items() if all(c in letters for c in piece)}
+        self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        for text in self.special:
+            self.ranks.pop(text.encode(), None)
+        merged = [self.ranks[bytes(letters[c] for c in "".join(m if isinstance(m, list) else m.split(" ")))] for m in parsed["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of this vocabulary don't follow the order of its merges")
+
+    def pieces(self) -> list[bytes]:
+        """The bytes of each id."""
+        table = {i: piece for piece, i in self.ranks.items()} | {i: text.encode() for text, i in self.special.items()}
+        return [table.get(i, b"") for i in range(max(table) + 1)]
+
+
 class WordTable:
     """Encodes texts with one BPE call for each distinct word."""
 
-    def __init__(self, spec: str):
+    def __init__(self, vocabulary: Vocabulary):
         import regex
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = {t["content"]: t["id"] for t in json.loads(spec)["added_tokens"]}
+        self.bpe = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens=vocabulary.special)
+        self.special = vocabulary.special
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
         self.find = regex.compile(WORD_PATTERN).findall
@@ -67,7 +83,7 @@ class WordTable:
             self._forget()
         split = [self.split(t) if t else [] for t in texts]
         fresh = list(set(chain.from_iterable(split)) - self.number.keys())
-        codes = [code.ids for code in self.tokenizer.encode_batch(fresh, add_special_tokens=False)]
+        codes = [[self.special[w]] if w in self.special else self.bpe.encode_ordinary(w) for w in fresh]
         length = np.fromiter(map(len, codes), np.int64, len(codes))
         self.number.update(zip(fresh, range(len(self.number), len(self.number) + len(fresh)), strict=True))
         self.start = np.append(self.start, len(self.ids) + np.cumsum(length) - length)
@@ -82,14 +98,6 @@ class WordTable:
         return pa.ListArray.from_arrays(pa.array(ends[words].astype(np.int32)), pa.array(ids))
 
 
-def _pieces(spec: str) -> list[bytes]:
-    """The bytes of each id."""
-    letters, parsed = _byte_letters(), json.loads(spec)
-    table = {i: bytes(letters[c] for c in piece) for piece, i in parsed["model"]["vocab"].items()}
-    table |= {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
-    return [table.get(i, b"") for i in range(max(table) + 1)]
-
-
 def read_vocabulary(path: str | None = None) -> str:
     """The JSON of a byte-level BPE tokenizer; by default the 50k one in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
@@ -108,11 +116,13 @@ def _decoded(rows: pa.Array, pieces: list[bytes]) -> pa.Array:
 def encode(text: Column, spec: str) -> Column:
     """The ids of each whole text as array<int>, as the tokenizer's own encoding without added tokens; empty for null.
 
-    ``spec`` is a tokenizer's JSON.  It is a few MB whatever the data, so it travels with the tasks.  Tables live as long as
-    their task.
+    ``spec`` is a tokenizer's JSON.  Its vocabulary is a few MB whatever the data, so it travels with the tasks.  Word tables
+    live as long as their task.
     """
+    vocabulary = Vocabulary(spec)
+
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = WordTable(spec)
+        table = WordTable(vocabulary)
         for texts in batches:
             yield _encoded(texts, table)
 
@@ -121,8 +131,10 @@ def encode(text: Column, spec: str) -> Column:
 
 def decode(ids: Column, spec: str) -> Column:
     """The text of each array of ids, special tokens included; bytes that are not UTF-8 become replacement characters."""
+    vocabulary = Vocabulary(spec)
+
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = _pieces(spec)
+        pieces = vocabulary.pieces()
         for rows in batches:
             yield _decoded(rows, pieces)
 
@@ -131,8 +143,10 @@ def decode(ids: Column, spec: str) -> Column:
 
 def round_trip(text: Column, spec: str) -> Column:
     """``ids`` as from ``encode`` and the ``text`` that they decode to, in one pass."""
+    vocabulary = Vocabulary(spec)
+
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table, pieces = WordTable(spec), _pieces(spec)
+        table, pieces = WordTable(vocabulary), vocabulary.pieces()
         for texts in batches:
             ids = _encoded(texts, table)
             yield pa.StructArray.from_arrays([ids, _decoded(ids, pieces)], ["ids", "text"])
