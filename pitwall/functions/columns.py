@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # Eastern time with daylight saving.
 LEAGUE_ZONE = "America/New_York"
 
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME_TEXT = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME_TEXT = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def whole_number(text: Column) -> Column:
@@ -22,6 +22,17 @@ def whole_number(text: Column) -> Column:
     return text.try_cast("int")
 
 
+def is_json(text: Column) -> Column:
+    """Whether text is exactly one JSON value, whatever its keys; false for NULL.
+
+    Read as the only element of an array and as the only field of an object, neither more text nor a stray
+    bracket after the value can pass.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    field = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1
+    return F.coalesce(alone & field, F.lit(False))
+
+
 def full_name(given: Column, family: Column) -> Column:
     """'given family'; NULL when either part is missing (concat, not concat_ws)."""
     return F.concat(given, F.lit(" "), family)
@@ -34,7 +45,7 @@ def iso_date(text: Column) -> Column:
 
 def plain_round(sheet: Column) -> Column:
     """Round number of a tab title written with ASCII digits and no leading zero, else NULL."""
-    return F.when(sheet.rlike(r"^[1-9][0-9]*$"), sheet.try_cast("int"))
+    return F.when(sheet.rlike(r"^[1-9][0-9]*\z"), sheet.try_cast("int"))
 
 
 def strip_offset(time_text: Column) -> Column:

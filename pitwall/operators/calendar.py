@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import (full_name, local_clock, local_date, location_label,
+from pitwall.functions.columns import (full_name, is_json, local_clock, local_date, location_label,
                                        to_league_time, utc_instant, whole_number)
 from pitwall.sources.payloads import CALENDAR_PAYLOAD, ROSTER_PAYLOAD
 
@@ -46,7 +46,7 @@ def calendar_versions(calendar_feed: DataFrame) -> DataFrame:
     parsed = calendar_feed.select(
         "season", "doc_id", "fetched_at",
         F.from_json("payload", CALENDAR_PAYLOAD)["MRData"]["RaceTable"]["Races"].alias("races"),
-        F.try_parse_json("payload").isNotNull().alias("is_json"),
+        is_json(F.col("payload")).alias("is_json"),
     )
     return parsed.where(F.col("is_json") & (F.coalesce(F.size("races"), F.lit(0)) > 0)).drop("is_json")
 
@@ -107,7 +107,7 @@ def roster_versions(roster_feed: DataFrame) -> DataFrame:
     return (roster_feed.select(
         "season", "doc_id", "fetched_at",
         F.from_json("payload", ROSTER_PAYLOAD)["MRData"]["DriverTable"]["Drivers"].alias("drivers"),
-        F.try_parse_json("payload").isNotNull().alias("is_json"))
+        is_json(F.col("payload")).alias("is_json"))
         .where("is_json").drop("is_json"))
 
 

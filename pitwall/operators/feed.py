@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import iso_date, whole_number
+from pitwall.functions.columns import is_json, iso_date, whole_number
 from pitwall.sources.payloads import RACE_PAYLOAD
 
 HEADER_COLUMNS = ["doc_id", "kind", "fetched_at", "season", "round_number", "race_name",
@@ -33,7 +33,7 @@ def parse_payload(race_feed: DataFrame) -> DataFrame:
     """Add ``doc`` (payload under the explicit schema) and ``is_json`` to race feed rows."""
     return race_feed.withColumns({
         "doc": F.from_json("payload", RACE_PAYLOAD),
-        "is_json": F.try_parse_json("payload").isNotNull(),
+        "is_json": is_json(F.col("payload")),
     })
 
 

@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -42,13 +43,15 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
     On a cluster this is ``spark.checkpoint.dir`` (a path every executor can
-    reach).  Only when the session names none - a local run or a test - is a
-    fresh local folder created and registered as the checkpoint directory.
+    reach).  Only a local session that names none gets a fresh local folder, registered
+    as the checkpoint directory; on a cluster that raises ValueError.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="pitwall-")
         spark.conf.set("spark.checkpoint.dir", root)
     # Make DataFrame.checkpoint() usable under the same root.
