@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 19
-#: Rows of long texts that travel between Spark and Python at once.
+#: Rows of long texts that travel between Spark and Python at once, and their bytes (a longer text travels alone).
 BATCH_ROWS = 1000
+BATCH_BYTES = 8 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
@@ -30,10 +31,11 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Let Arrow batches of this session hold at most BATCH_ROWS rows, so that long texts fit beside each other in memory."""
+    """Let Arrow batches of this session hold at most BATCH_ROWS rows and BATCH_BYTES bytes, so that long texts fit in memory."""
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
         spark.conf.set(name, str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
