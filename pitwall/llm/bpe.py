@@ -13,17 +13,21 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitwall.llm.text_arrays import buffers, slices
+
 #: How byte-level BPE splits text before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A task forgets its distinct words beyond this many and goes on with an empty table; results don't depend on it.
-TABLE_WORDS = 100_000
+TABLE_WORDS = 50_000
+#: Words that are looked up at once.
+PART_WORDS = 100_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -63,7 +67,7 @@ class WordTable:
         self.special = vocabulary.special
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
-        self.find = regex.compile(WORD_PATTERN).findall
+        self.find = regex.compile(WORD_PATTERN).finditer
         self._forget()
 
     def _forget(self) -> None:
@@ -71,18 +75,17 @@ class WordTable:
         self.number: dict[str, int] = {}
         self.ids, self.start, self.length = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def split(self, text: str) -> list[str]:
-        """The words of a text; special tokens stay whole."""
+    def split(self, text: str) -> Iterator[str]:
+        """The words of a text, one by one; special tokens stay whole."""
         if self.special_pattern is None or not any(s in text for s in self.special):
-            return self.find(text)
-        return [w for part in self.special_pattern.split(text) for w in ([part] if part in self.special else self.find(part))]
+            return (m[0] for m in self.find(text))
+        return (w for part in self.special_pattern.splititer(text) for w in ([part] if part in self.special else (m[0] for m in self.find(part))))
 
-    def encode(self, texts: list[str | None]) -> pa.Array:
-        """Ids of each text; null and empty texts have none."""
+    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and where each word's ids start (one more entry: the end)."""
         if len(self.number) > TABLE_WORDS:
             self._forget()
-        split = [self.split(t) if t else [] for t in texts]
-        fresh = list(set(chain.from_iterable(split)) - self.number.keys())
+        fresh = list(set(words) - self.number.keys())
         codes = [[self.special[w]] if w in self.special else self.bpe.encode_ordinary(w) for w in fresh]
         length = np.fromiter(map(len, codes), np.int64, len(codes))
         self.number.update(zip(fresh, range(len(self.number), len(self.number) + len(fresh)), strict=True))
@@ -90,12 +93,32 @@ class WordTable:
         self.length = np.append(self.length, length)
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(codes), np.int32, int(length.sum())))
 
-        words = np.cumsum([0, *map(len, split)])
-        number = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64, int(words[-1]))
+        number = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
         length = self.length[number]
         ends = np.concatenate(([0], np.cumsum(length)))
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.start[number] - ends[:-1], length)]
-        return pa.ListArray.from_arrays(pa.array(ends[words].astype(np.int32)), pa.array(ids))
+        return self.ids[np.arange(ends[-1]) + np.repeat(self.start[number] - ends[:-1], length)], ends
+
+    def encode(self, texts: list[str | None]) -> pa.Array:
+        """Ids of each text; null and empty texts have none.  The words of a very long text are looked up part by part."""
+        parts, counts = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+        words, owners = [], []
+
+        def look_up() -> None:
+            ids, ends = self._look_up(words)
+            parts.append(ids)
+            np.add.at(counts, [k for k, _ in owners], np.diff(ends[np.cumsum([0, *(n for _, n in owners)])]))
+            words.clear()
+            owners.clear()
+
+        for k, text in enumerate(texts):
+            rest = self.split(text or "")
+            while part := list(islice(rest, PART_WORDS)):
+                words += part
+                owners.append((k, len(part)))
+                if len(words) >= PART_WORDS:
+                    look_up()
+        look_up()
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32)), pa.array(np.concatenate(parts)))
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -105,8 +128,8 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 def _encoded(texts: pa.Array, table: WordTable) -> pa.Array:
-    step = 256
-    return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(table.encode(texts[k:k + step].to_pylist()) for k in range(0, len(texts), step))])
+    parts = (table.encode(texts[first:last].to_pylist()) for first, last in slices(buffers(texts)[1]))
+    return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parts])
 
 
 def _decoded(rows: pa.Array, pieces: list[bytes]) -> pa.Array:

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 SLICE_BYTES = 1 << 19
 #: Rows of long texts that travel between Spark and Python at once, and their bytes (a longer text travels alone).
 BATCH_ROWS = 1000
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
@@ -39,13 +39,17 @@ def bound_batches(spark: SparkSession) -> None:
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of the base and of its inverse, modulo 2**64."""
-    if len(_powers[0]) < n:
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            table = np.full(max(1 << n.bit_length(), 2 * SLICE_BYTES), base & _MASK, np.uint64)
-            table[0] = 1
-            _powers[k] = np.multiply.accumulate(table)
-    return _powers[0][:n], _powers[1][:n]
+    """The first n powers of the base and of its inverse, modulo 2**64; only tables for usual slices are kept."""
+    if len(_powers[0]) >= n:
+        return _powers[0][:n], _powers[1][:n]
+    tables = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        table = np.full(max(n, 2 * SLICE_BYTES), base & _MASK, np.uint64)
+        table[0] = 1
+        tables.append(np.multiply.accumulate(table, out=table))
+    if n <= 2 * SLICE_BYTES:
+        _powers[:] = tables
+    return tables[0][:n], tables[1][:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
