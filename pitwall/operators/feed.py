@@ -42,6 +42,11 @@ def first_race(doc: Column) -> Column:
     return F.get(doc["MRData"]["RaceTable"]["Races"], 0)
 
 
+def payload_season(payload: Column) -> Column:
+    """The season that a response itself names, whatever folder it landed in; NULL if unreadable."""
+    return whole_number(first_race(F.from_json(payload, RACE_PAYLOAD))["season"])
+
+
 def entries_of(kind: Column, race: Column) -> Column:
     return (F.when(kind == "results", race["Results"])
             .when(kind == "sprint", race["SprintResults"]))

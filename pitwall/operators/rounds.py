@@ -169,9 +169,11 @@ def league_rounds(race_feed: DataFrame, schedule: DataFrame, stored_keys: DataFr
     bf = plan_rounds(race_feed, is_numbered(headers), schedule, BACKFILL, stored_keys)
     seen = bf.loaded if stored_keys is None else stored_keys.select("season", "round_number").unionByName(bf.loaded)
     lv = plan_rounds(race_feed, is_live(headers), schedule, LIVE, seen)
+    reject_key = ["kind", "season", "round_number", "reason"]
     return RoundBatch(
         loaded=bf.loaded.unionByName(lv.loaded),
         results=bf.results.unionByName(lv.results),
         sprint=bf.sprint.unionByName(lv.sprint),
-        rejects=bf.rejects.unionByName(lv.rejects),
+        rejects=bf.rejects.unionByName(
+            lv.rejects.join(bf.rejects.select(*reject_key), reject_key, "left_anti")),
     )

@@ -16,6 +16,7 @@ from pitwall.operators.rounds import BACKFILL, LIVE, header_rows
 from pitwall.plans import loads
 from pitwall.plans.warehouse import Warehouse
 from pitwall.sources.landing import PICK_SHEETS, Landing, read_landing
+from pitwall.streaming.league import process_round_batch
 
 SCORING = [(1, 25, 8, 1), (2, 18, 7, 0), (3, 15, 6, 0)]
 
@@ -124,6 +125,37 @@ def test_refresh_rewrites_only_touched_seasons(spark, scratch):
     assert older["avg_individual_points_gp"] == 22.0 and older["rank_best_week"] == 1
 
 
+def test_rounds_do_not_depend_on_how_responses_arrive(spark, scratch):
+    # Made-up responses: a round without entries before a valid poll, a live poll before a numbered one,
+    # and a sprint that lands after the next race; the last one lies in another season's folder.
+    empty = feed_row(1, race_payload(2025, 1, "Race 1", "2025-04-01", []), season=2025, requested="last", fetched=at(1))
+    first = [empty, _round(2, 3, at(2)), _round(3, 4, at(3)), _round(4, 5, at(4))]
+    late = feed_row(8, race_payload(2025, 4, "Race 4", "2025-04-04", three_entries(), kind="sprint"), kind="sprint",
+                    season=2022, requested="last", fetched=at(8))
+    second = [_round(5, 1, at(5), requested="1"), _round(6, 3, at(6), requested="3"), late]
+    picks = [_pick("Kim", 1), _pick("Kim", 4)]
+    tables = ("results", "sprint", "rejects", "extended_facts")
+
+    def stored(name, runs, stream):
+        wh = Warehouse(spark, os.path.join(scratch, name))
+        landing = _landing(spark, first, picks=picks)
+        if stream:
+            loads.load_calendars(wh, landing.calendar_feed)
+            loads.ingest_picks(wh, landing.pick_sheets)
+        for k, rows in enumerate(runs):
+            feed = _landing(spark, rows, picks=picks)
+            if stream:
+                process_round_batch(wh, feed.scoring, feed.race_feed, k, backfill=True)
+            else:
+                loads.league_refresh(wh, feed)
+        return {t: sorted(map(repr, wh.read(t).collect())) for t in tables}
+
+    want = stored("once", [first + second], False)
+    assert len(want["results"]) == 12 and len(want["sprint"]) == 3
+    assert stored("grown", [first, first + second], False) == want
+    assert stored("streamed", [first, second], True) == want
+
+
 def test_reset_empties_a_table_or_some_seasons_and_keeps_the_schema(spark, scratch):
     wh = Warehouse(spark, scratch)
     rows = spark.createDataFrame([(2024, "1", "Kim", None, "Race 1", "Ada Ames"),
