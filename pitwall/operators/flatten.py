@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import full_name, whole_number
@@ -30,26 +30,27 @@ SPRINT_DDL = RESULT_DDL.replace("fastest_lap_rank INT, ", "")
 
 
 def flatten_entries(race_feed: DataFrame, chosen: DataFrame, kind: str,
-                    pit_lane_grid: int | None = None, chosen_fixed: bool = False) -> DataFrame:
+                    pit_lane_grid: int | Column | None = None, chosen_fixed: bool = False) -> DataFrame:
     """One typed row per entry of the first race of each chosen response of ``kind``.
 
     ``chosen`` needs doc_id, season, round_number, race_name and race_date (as
     produced by :func:`pitwall.operators.feed.chosen_documents`).  With
-    ``pit_lane_grid`` set, a grid of 0 (pit-lane start) becomes that value.
+    ``pit_lane_grid`` set, a grid of 0 (pit-lane start) becomes that value; a
+    column of ``chosen`` sets it per response, and NULL leaves the 0.
     ``chosen_fixed`` says ``chosen`` derives from materialised headers, so its
     size check can count it directly instead of checkpointing it first.
     """
     picked = chosen.where(F.col("kind") == kind).select(
-        "doc_id", "season", "round_number", "race_name", "race_date")
+        "doc_id", "season", "round_number", "race_name", "race_date",
+        F.lit(pit_lane_grid).cast("int").alias("pit_lane_grid"))
     docs = race_feed.select("doc_id", "payload").join(bounded_broadcast(picked, materialize=not chosen_fixed),
                                                       "doc_id")
     race = first_race(F.from_json("payload", RACE_PAYLOAD))
-    rows = docs.select("season", "round_number", "race_name", "race_date",
+    rows = docs.select("season", "round_number", "race_name", "race_date", "pit_lane_grid",
                        F.explode(entries_of(F.lit(kind), race)).alias("e"))
     e = F.col("e")
     grid = whole_number(e["grid"])
-    if pit_lane_grid is not None:
-        grid = F.when(grid == 0, F.lit(pit_lane_grid)).otherwise(grid)
+    grid = F.when(grid == 0, F.coalesce("pit_lane_grid", F.lit(0))).otherwise(grid)
     typed = rows.select(
         "race_name", "race_date",
         F.col("season").alias("race_year"),
@@ -68,7 +69,7 @@ def flatten_entries(race_feed: DataFrame, chosen: DataFrame, kind: str,
     return typed.select(*(RESULT_COLUMNS if kind == "results" else SPRINT_COLUMNS))
 
 
-def results_rows(race_feed: DataFrame, chosen: DataFrame, pit_lane_grid: int | None = None,
+def results_rows(race_feed: DataFrame, chosen: DataFrame, pit_lane_grid: int | Column | None = None,
                  chosen_fixed: bool = False) -> DataFrame:
     return flatten_entries(race_feed, chosen, "results", pit_lane_grid, chosen_fixed)
 

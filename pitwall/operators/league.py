@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import plain_round
 from pitwall.operators.ranking import rank_table, with_rank_desc
-from pitwall.operators.sizing import bounded_broadcast
+from pitwall.operators.sizing import bounded_broadcast, materialized
 
 
 def _round_of_sheet(picks: DataFrame) -> DataFrame:
@@ -40,10 +40,14 @@ def season_standings(facts: DataFrame) -> DataFrame:
 
 
 def round_leaderboard(round_scores: DataFrame, top: int = 10) -> DataFrame:
-    """Players placed ``top`` or better in each round; ties at the cut-off all included."""
-    scores = round_scores.where(F.col("round_number").isNotNull())
+    """Players placed ``top`` or better in each round; ties at the cut-off all included.
+
+    The players' round scores are written once, so ranking them does not score the picks again.
+    """
+    scores = materialized(round_scores.where(F.col("round_number").isNotNull())
+                          .select("season", "round_number", "name", "round_points"))
     places = rank_table(scores, ["season", "round_number"], "round_points", "place").where(F.col("place") <= top)
-    return (scores.join(bounded_broadcast(places), ["season", "round_number", "round_points"])
+    return (scores.join(bounded_broadcast(places, materialize=False), ["season", "round_number", "round_points"])
             .select("season", "round_number", "name", "round_points", "place"))
 
 
@@ -166,15 +170,19 @@ def player_name_variants(picks: DataFrame) -> DataFrame:
 
 
 def unmatched_picks(scored: DataFrame, results: DataFrame) -> DataFrame:
-    """Picks that matched no results row, grouped, with the first cause that applies."""
+    """Picks that matched no results row, grouped, with the first cause that applies.
+
+    Before a race all its picks are unmatched and share one race name, so the tables of races and
+    entrants are broadcast (after a size check) instead of gathering those picks by race.
+    """
     missing = _round_of_sheet(scored.where(F.col("round_number").isNull()).drop("round_number"))
     groups = missing.groupBy("season", "round_number", "name", "race_name", "driver").agg(
         F.count(F.lit(1)).alias("picks"))
     races = results.select("season", "race_name").distinct().withColumn("_raced", F.lit(True))
     entrants = (results.select("season", "race_name", "driver").distinct()
                 .withColumn("_entered", F.lit(True)))
-    flagged = (groups.join(races, ["season", "race_name"], "left")
-               .join(entrants, ["season", "race_name", "driver"], "left"))
+    flagged = (groups.join(bounded_broadcast(races, materialize=False), ["season", "race_name"], "left")
+               .join(bounded_broadcast(entrants, materialize=False), ["season", "race_name", "driver"], "left"))
     cause = (F.when(F.col("_raced").isNull(), "not raced")
              .when(F.col("driver").isNull(), "no driver")
              .when(F.col("_entered").isNull(), "unknown driver")

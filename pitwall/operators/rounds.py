@@ -113,16 +113,18 @@ class RoundBatch:
     rejects: DataFrame
 
 
-def plan_rounds(race_feed: DataFrame, headers: DataFrame, schedule: DataFrame, mode: str,
-                stored_keys: DataFrame | None = None) -> RoundBatch:
-    """Plan one load over the given response headers (already restricted to live or numbered polls).
+@dataclass(frozen=True)
+class RoundChoice:
+    """Which rounds one load takes, the responses that hold their rows, and its rejects."""
 
-    ``headers`` should be materialised (see :func:`pitwall.operators.sizing.materialized`):
-    they are read by several branches of the plan.
+    loaded: DataFrame
+    documents: DataFrame
+    rejects: DataFrame
 
-    ``stored_keys`` holds (season, round_number) of rounds already stored.
-    ``race_feed`` is only used to re-read the payloads of chosen responses.
-    """
+
+def choose_rounds(headers: DataFrame, schedule: DataFrame, mode: str,
+                  stored_keys: DataFrame | None = None) -> RoundChoice:
+    """Choose what one load takes from the given response headers, without reading any payload."""
     chosen = chosen_documents(headers)
     cands = round_candidates(chosen, schedule)
     if mode == LIVE:
@@ -140,10 +142,7 @@ def plan_rounds(race_feed: DataFrame, headers: DataFrame, schedule: DataFrame, m
                 .select("season", "round_number", F.col("sprint_doc_id").alias("doc_id"))
                 .join(chosen.where(F.col("kind") == "sprint")
                       .select("doc_id", "kind", "race_name", "race_date"), "doc_id"))
-    # The document lists depend on the gate (and, for live loads, on the backfill before
-    # it), so they are checkpointed once before their size check and broadcast.
-    results = results_rows(race_feed, res_docs, pit_lane_grid=grid)
-    sprint = sprint_rows(race_feed, spr_docs)
+    documents = res_docs.unionByName(spr_docs).withColumn("pit_lane_grid", F.lit(grid).cast("int"))
     invalid = round_rejects(headers).select(*REJECT_COLUMNS)
     missing = cands.where(F.col("reject_reason").isNotNull()).select(
         F.lit("results").alias("kind"), "season", "round_number", "documents",
@@ -153,8 +152,34 @@ def plan_rounds(race_feed: DataFrame, headers: DataFrame, schedule: DataFrame, m
                                ["season", "round_number"], "left_anti")
         missing = missing.join(stored_keys.select("season", "round_number").distinct(),
                                ["season", "round_number"], "left_anti")
-    return RoundBatch(loaded=loaded.select("season", "round_number"), results=results, sprint=sprint,
-                      rejects=invalid.unionByName(missing))
+    return RoundChoice(loaded=loaded.select("season", "round_number"), documents=documents,
+                       rejects=invalid.unionByName(missing))
+
+
+def read_rounds(race_feed: DataFrame, choice: RoundChoice) -> RoundBatch:
+    """Read the rows of the chosen responses.
+
+    The document list depends on the gates, so it is written once before its size
+    check and broadcast; only the payloads it names are parsed.
+    """
+    documents = materialized(choice.documents)
+    return RoundBatch(loaded=choice.loaded,
+                      results=results_rows(race_feed, documents, F.col("pit_lane_grid"), chosen_fixed=True),
+                      sprint=sprint_rows(race_feed, documents, chosen_fixed=True),
+                      rejects=choice.rejects)
+
+
+def plan_rounds(race_feed: DataFrame, headers: DataFrame, schedule: DataFrame, mode: str,
+                stored_keys: DataFrame | None = None) -> RoundBatch:
+    """Plan one load over the given response headers (already restricted to live or numbered polls).
+
+    ``headers`` should be materialised (see :func:`pitwall.operators.sizing.materialized`):
+    they are read by several branches of the plan.
+
+    ``stored_keys`` holds (season, round_number) of rounds already stored.
+    ``race_feed`` is only used to re-read the payloads of chosen responses.
+    """
+    return read_rounds(race_feed, choose_rounds(headers, schedule, mode, stored_keys))
 
 
 def league_rounds(race_feed: DataFrame, schedule: DataFrame, stored_keys: DataFrame | None = None,
@@ -162,18 +187,17 @@ def league_rounds(race_feed: DataFrame, schedule: DataFrame, stored_keys: DataFr
     """What a league run stores from a race feed: backfill of numbered polls, then live polls.
 
     Live rounds are gated by the marks that include the backfilled rounds, so
-    a round is never stored twice.
+    a round is never stored twice.  The responses of both are read together.
     """
     if headers is None:
         headers = materialized(header_rows(race_feed))
-    bf = plan_rounds(race_feed, is_numbered(headers), schedule, BACKFILL, stored_keys)
+    bf = choose_rounds(is_numbered(headers), schedule, BACKFILL, stored_keys)
     seen = bf.loaded if stored_keys is None else stored_keys.select("season", "round_number").unionByName(bf.loaded)
-    lv = plan_rounds(race_feed, is_live(headers), schedule, LIVE, seen)
+    lv = choose_rounds(is_live(headers), schedule, LIVE, seen)
     reject_key = ["kind", "season", "round_number", "reason"]
-    return RoundBatch(
+    return read_rounds(race_feed, RoundChoice(
         loaded=bf.loaded.unionByName(lv.loaded),
-        results=bf.results.unionByName(lv.results),
-        sprint=bf.sprint.unionByName(lv.sprint),
+        documents=bf.documents.unionByName(lv.documents),
         rejects=bf.rejects.unionByName(
             lv.rejects.join(bf.rejects.select(*reject_key), reject_key, "left_anti")),
-    )
+    ))

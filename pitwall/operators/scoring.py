@@ -26,6 +26,8 @@ Plan shape at scale:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,24 +70,25 @@ def _lookup(scoring: DataFrame, key: str, column: str, alias: str) -> DataFrame:
 
 
 def score_picks(picks: DataFrame, results: DataFrame, sprint: DataFrame, scoring: DataFrame,
-                sides_stored: bool = False) -> DataFrame:
+                sides_stored: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Every pick with its matching results and sprint rows and the points they earn.
 
     Left joins on (season, driver, race_name) with exact text: every pick
     survives, NULL keys never match, and duplicate right-hand rows multiply.
     ``sides_stored`` says results and sprint rows are already stored or
     checkpointed, so their size check needs no extra materialisation.
+    ``carry`` names further columns of picks to keep.
     """
     res = results.select("season", "driver", "race_name", "race_year", "round_number", "driver_id",
                          "constructor", "constructor_id", "grid",
                          F.col("position").alias("gp_position"), "fastest_lap_rank")
     spr = sprint.select("season", "driver", "race_name", F.col("position").alias("sprint_position"))
-    points = bounded_broadcast(scoring.select("position", "gp", "sprint", "fastest_lap"))
+    points = bounded_broadcast(scoring.select("position", "gp", "sprint", "fastest_lap"), materialize=False)
     keys = ["season", "driver", "race_name"]
-    carried = [c for c in ("season", "sheet", "name", "race_date", "race_name", "driver") if c in picks.columns]
+    carried = [c for c in ("season", "sheet", "name", "race_date", "race_name", "driver", *carry) if c in picks.columns]
     scored = (picks.select(*carried)
-              .join(bounded_broadcast(res), keys, "left")
-              .join(bounded_broadcast(spr), keys, "left")
+              .join(bounded_broadcast(res, materialize=not sides_stored), keys, "left")
+              .join(bounded_broadcast(spr, materialize=not sides_stored), keys, "left")
               .join(_lookup(points, "grid", "gp", "expected_points"), "grid", "left")
               .join(_lookup(points, "gp_position", "gp", "gp_points"), "gp_position", "left")
               .join(_lookup(points, "sprint_position", "sprint", "sprint_points"), "sprint_position", "left")

@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Groups per season in which the partitions' frequent-item summaries are merged first.
+MERGE_GROUPS = 64
+
 
 def player_total_quantiles(standings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of player season totals, each an actual total."""
@@ -75,13 +78,17 @@ def heavy_drivers(picks: DataFrame, share: float = 0.05, slack: float = 0.01, k:
 
     With k >= 1/slack counters the estimate undercounts by at most slack * n,
     so keeping estimates >= (share - slack) * n reports every driver at or
-    above ``share`` and none below ``share - slack``.
+    above ``share`` and none below ``share - slack``.  The partitions' summaries
+    are merged in two steps, so the last merge of a season sees at most
+    ``MERGE_GROUPS`` summaries however many partitions there are.
     """
     k = k or int(round(2 / slack))
     summarise, merge = _misra_gries(k)
     rows = picks.where(F.col("driver").isNotNull()).select("season", "driver")
     schema = "season INT, driver STRING, picks BIGINT"
-    summary = rows.mapInPandas(summarise, schema).groupBy("season").applyInPandas(merge, schema)
+    parts = rows.mapInPandas(summarise, schema).withColumn("part", F.spark_partition_id() % MERGE_GROUPS)
+    merged = parts.groupBy("season", "part").applyInPandas(merge, schema)
+    summary = merged.groupBy("season").applyInPandas(merge, schema)
     totals = rows.groupBy("season").agg(F.count(F.lit(1)).alias("_n"))
     return (summary.join(totals, "season")
             .where(F.col("picks") >= F.lit(share - slack) * F.col("_n"))

@@ -66,7 +66,7 @@ class League:
     @cached_property
     def stored(self) -> RoundBatch:
         batch = league_rounds(self.landing.race_feed, self.schedule, headers=self.headers)
-        return RoundBatch(loaded=self._fix(batch.loaded), results=self._fix(batch.results),
+        return RoundBatch(loaded=batch.loaded, results=self._fix(batch.results),
                           sprint=self._fix(batch.sprint), rejects=batch.rejects)
 
     @property

@@ -40,7 +40,7 @@ TABLES = {
     "extended_facts": (EXTENDED_DDL, ["season"]),
     "standings": (STANDINGS_DDL, ["season"]),
     "raw_feed": (RAW_FEED_DDL, ["season", "batch_id"]),
-    "pick_exports": (PICK_EXPORTS_DDL, ["season", "batch_id"]),
+    "pick_exports": (PICK_EXPORTS_DDL, ["season", "sheet", "batch_id"]),
     "feed_health": (FEED_HEALTH_DDL, ["batch_id"]),
 }
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pitwall.operators.league import player_round_scores, round_leaderboard, season_standings
 from pitwall.plans.league import League
 
 
@@ -25,6 +26,14 @@ def test_picks_are_scored_with_broadcast_joins_and_pruned_columns(spark, small):
     assert scan and all("submitted_at" not in line for line in scan)
 
 
+def test_ranked_tables_score_the_picks_once(spark, small):
+    """Ranks come from written totals, so no plan that ranks them scans the picks again."""
+    scored = League(spark, small).scored
+    assert "pick_sheets" in _plan(player_round_scores(scored))
+    for ranked in (season_standings(scored), round_leaderboard(player_round_scores(scored))):
+        assert "pick_sheets" not in _plan(ranked)
+
+
 def test_standings_windows_never_cover_a_whole_season_of_picks(spark, small):
     plan = _plan(League(spark, small).facts)
     windows = [line for line in plan.splitlines() if "Window [" in line]
