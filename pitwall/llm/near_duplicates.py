@@ -1,9 +1,9 @@
 """Near-duplicate documents: a Jaccard join on word shingles.
 
 1. Every document becomes its set of distinct shingles; equal sets are one class from here on.
-2. Classes that share MinHash bands are brought together.  Only a place to meet comes from
+2. Classes that share a MinHash band are brought together.  Only a place to meet comes from
    this step, never a link.  At a similarity of 0.8 a pair has about 20 of the 60 bands in
-   common and misses the two it needs with a chance below 1 in 100 million.
+   common and misses the one it needs with a chance below 1 in 10 billion, whoever else has these bands.
 3. Within each meeting place a signature tree prunes, and the surviving pairs are compared exactly.
 4. Linked classes form components, computed on distributed edges.
 """
@@ -118,6 +118,12 @@ def _place():
     return Window.partitionBy("place")
 
 
+def _meetings(keys: DataFrame) -> DataFrame:
+    """Edges (a, b) that connect all classes with a common band, for rows (set_id, key): each class meets the smallest of each band."""
+    hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return keys.join(hubs, "key").where("set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text; other columns are ignored).
 
@@ -132,9 +138,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     profiles = spark.read.parquet(path)
     classes = profiles.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     keys = profiles.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("bands").alias("bands")).select("set_id", F.explode("bands").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    meetings = keys.join(hubs, "key").where("set_id != hub").groupBy(F.col("set_id").alias("a"), F.col("hub").alias("b")).count().where("count > 1")
-    places = connected_components(meetings).select(F.col("node").alias("set_id"), F.col("component").alias("place"))
+    places = connected_components(_meetings(keys)).select(F.col("node").alias("set_id"), F.col("component").alias("place"))
     blocks = places.groupBy("place").agg(F.ceil(F.count("*") / BLOCK_CLASSES).alias("blocks"))
     wanted = places.join(blocks, "place").join(classes, "set_id").select("doc_id", "set_id", "place", "blocks").checkpoint()
     if wanted.count() <= BROADCAST_ROWS:
