@@ -5,6 +5,8 @@
    this step, never a link.  At a similarity of 0.8 a pair has about 20 of the 60 bands in
    common and misses the one it needs with a chance below 1 in 10 billion, whoever else has these bands.
 3. Within each meeting place a signature tree prunes, and the surviving pairs are compared exactly.
+   Large places are compared in blocks.  What then is still unlinked meets by its rarest shingles: two sets
+   at 0.8 share one of the first fifth of each, in any order that is the same for all sets.
 4. Linked classes form components, computed on distributed edges.
 """
 
@@ -28,6 +30,8 @@ BANDS, ROWS = 60, 5
 BLOCK_CLASSES = 4096
 #: Most rows (16 bytes each) of a list of documents that is broadcast rather than shuffled.
 BROADCAST_ROWS = 500_000
+#: Shingles that COMMON_COUNT of about SAMPLE_CLASSES classes have count as common.
+SAMPLE_CLASSES, COMMON_COUNT = 20_000, 10
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 1 << 31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -99,23 +103,75 @@ def _links(texts: DataFrame) -> DataFrame:
     if split.isEmpty():
         return links
     # Large places: join the blocks' groups through one member each, then compare what is
-    # still outside the place's largest group with every block.
+    # still outside the place's largest group with every block, or by rare shingles if it is much.
     def with_groups(found: DataFrame) -> DataFrame:
         return split.join(connected_components(found).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
     members = with_groups(links).where(F.col("set_id") == F.col("component"))
-    links = links.union(_compare(members.withColumn("block", F.pmod(F.xxhash64("set_id"), F.ceil(F.count("*").over(_place()) / BLOCK_CLASSES))))).checkpoint()
-    grouped = with_groups(links).withColumn("block", block)
-    largest = grouped.groupBy("place", "component").count().groupBy("place").agg(F.max_by("component", "count").alias("largest"))
-    outside = grouped.join(largest, "place").where("component != largest").drop("largest", "block")
-    everywhere = outside.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return links.union(_compare(grouped.unionByName(everywhere))).checkpoint()
-
-
-def _place():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("place")
+    counts = members.groupBy("place").agg(F.ceil(F.count("*") / BLOCK_CLASSES).alias("parts"))
+    members = members.join(counts, "place").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("parts")))
+    links = links.union(_compare(members)).checkpoint()
+    grouped = with_groups(links).withColumn("block", block).checkpoint()
+    sizes = grouped.groupBy("place", "component").count()
+    largest = sizes.groupBy("place").agg(F.max_by("component", "count").alias("largest"), (F.sum("count") - F.max("count")).alias("others"))
+    grouped = grouped.join(largest, "place")
+    few = grouped.where(F.col("others") <= BLOCK_CLASSES)
+    everywhere = few.where("component != largest").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    links = links.union(_compare(few.unionByName(everywhere)))
+    many = grouped.where(F.col("others") > BLOCK_CLASSES)
+    return (links if many.isEmpty() else links.union(_links_by_rare_shingles(many))).checkpoint()
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each class; texts that another class's id brought along are left out."""
+    for batch in batches:
+        ids = batch.column(0).to_numpy()
+        for first, found, firsts in shingle_sets(batch.column(2), SHINGLE_WORDS):
+            full = np.flatnonzero(np.diff(firsts))
+            if len(full):
+                edges = np.append(firsts[:-1][full], len(found))
+                own = pa.array(_set_ids(found, edges) == ids[first + full])
+                lists = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(found.view(np.int64)))
+                columns = [batch.column(0).take(pa.array(first + full)), batch.column(1).take(pa.array(first + full)), lists]
+                yield pa.RecordBatch.from_arrays([c.filter(own) for c in columns], ["set_id", "component", "shingles"])
+
+
+def _rarest(common: np.ndarray, counts: np.ndarray):
+    """The shingles of which similar sets must share one; ``common`` ones (sorted) come last in the order, by their counts."""
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, keys = [], []
+            for row, own in enumerate(batch.column(2)):
+                own = own.values.to_numpy()
+                at = np.minimum(np.searchsorted(common, own), len(common) - 1)
+                order = np.lexsort((own, np.where(common[at] == own, counts[at], 0)))
+                keys.append(own[order[:(100 - PERCENT) * len(own) // 100 + 1]])
+                rows.append(np.full(len(keys[-1]), row))
+            if rows:
+                at = pa.array(np.concatenate(rows))
+                sizes = pa.array(np.array([len(x) for x in batch.column(2)], np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), batch.column(0).take(at), batch.column(1).take(at), sizes.take(at)], ["shingle", "set_id", "component", "n"])
+
+    return rarest
+
+
+def _links_by_rare_shingles(texts: DataFrame) -> DataFrame:
+    """Links (a, b) between all similar classes of different components, for rows (set_id, component, text)."""
+    sets = texts.select("set_id", "component", "text").mapInArrow(_sets, "set_id long, component long, shingles array<long>").dropDuplicates(["set_id"]).checkpoint()
+    # Any order finds all pairs; with the common shingles last, few others meet.
+    sampled = sets.where(F.pmod(F.xxhash64("set_id", F.lit(1)), F.lit(sets.count() // SAMPLE_CLASSES + 1)) == 0)
+    common = sampled.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where(F.col("count") >= COMMON_COUNT).toPandas().sort_values("shingle")
+    common = (common["shingle"].to_numpy(np.int64), common["count"].to_numpy(np.int64)) if len(common) else (np.zeros(1, np.int64), np.zeros(1, np.int64))
+    keys = sets.mapInArrow(_rarest(*common), "shingle long, set_id long, component long, n long").checkpoint()
+    mixed = keys.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
+    keys = keys.join(mixed, "shingle")
+    one, other = (keys.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "component", "n")]) for x in "ab")
+    close = (F.col("component_a") < F.col("component_b")) & (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
+    pairs = one.join(other, "shingle").where(close).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
+    for x in "ab":
+        pairs = pairs.join(sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"shingles_{x}")), x)
+    common_size, total = F.size(F.array_intersect("shingles_a", "shingles_b")), F.size("shingles_a") + F.size("shingles_b")
+    return pairs.where((100 + PERCENT) * common_size >= PERCENT * total).select("a", "b")
 
 
 def _meetings(keys: DataFrame) -> DataFrame:
