@@ -40,18 +40,31 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _BOILERPLATE = re.compile(
     r"(?<![a-z])(?:ad|ads|advert|adverts|advertisement|advertising|alert|banner|breadcrumb|breadcrumbs|comment|comments|complementary|contentinfo|cookie|cookies|consent|disqus|footer"
     r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notices|pagination|pager|popup|promo|promoted|related|replies|search|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?![a-z])", re.I)
+_COMMENTS = re.compile(r"(?<![a-z])(?:comment|comments|disqus|replies)(?![a-z])", re.I)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=\s|=|$|/)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""", re.S)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+@dataclass
+class Marked:
+    """An element whose names hold a boilerplate word, inside the marked element ``parent``."""
+
+    parent: Marked | None
+    comments: bool
+    holds_main: bool = False
+    unlinked: int = 0
+    aside: bool = False
+
+
 @dataclass
 class Block:
     """The text between two block-level tags; ``good`` is None while undecided."""
 
     main: bool
     aside: bool
+    marked: Marked | None = None
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -62,6 +75,7 @@ def blocks_of(page: str) -> list[Block]:
     """All blocks with text, in page order; text that is never shown is left out."""
     found, open_tags, at, links = [], [], 0, 0
     mains = asides = 0
+    marked, all_marked = None, []
     block = Block(False, False)
 
     def add(raw: str) -> None:
@@ -75,7 +89,7 @@ def blocks_of(page: str) -> list[Block]:
         block.text = " ".join("".join(block.parts).split())
         if block.text:
             found.append(block)
-        return Block(mains > 0, asides > 0)
+        return Block(mains > 0, asides > 0, marked)
 
     while m := _MARKUP.search(page, at):
         add(page[at:m.start()])
@@ -90,9 +104,9 @@ def blocks_of(page: str) -> list[Block]:
         elif tag == "a":
             links = 0 if m[1] else 1
         elif m[1]:
-            if any(t == tag for t, _, _ in open_tags):
+            if any(t == tag for t, *_ in open_tags):
                 while open_tags:
-                    name, main, aside = open_tags.pop()
+                    name, main, aside, marked = open_tags.pop()
                     mains, asides = mains - main, asides - aside
                     if name == tag:
                         break
@@ -100,24 +114,53 @@ def blocks_of(page: str) -> list[Block]:
                 links, block = 0, cut()
         elif tag in _BLOCKS or tag not in _VOID and m[3]:
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[3])) if m[3] else ""
-            aside = tag in _ASIDE or bool(m[3]) and tag not in ("body", "html") and bool(_BOILERPLATE.search(names) or _HIDDEN.search(m[3]))
-            if tag == "header" and mains and not _BOILERPLATE.search(names):
+            named = tag not in ("body", "html", "main") and bool(_BOILERPLATE.search(names))
+            aside = tag in _ASIDE or bool(m[3]) and tag not in ("body", "html") and bool(_HIDDEN.search(m[3]))
+            if tag == "header" and mains and not named:
                 aside = False  # an article's own heading
             if tag == "p":  # paragraphs end where the next one starts
                 while open_tags and open_tags[-1][0] == "p":
-                    _, main, was_aside = open_tags.pop()
+                    _, main, was_aside, marked = open_tags.pop()
                     mains, asides = mains - main, asides - was_aside
             if tag not in _VOID:
-                open_tags.append((tag, tag in _MAIN, aside))
+                open_tags.append((tag, tag in _MAIN, aside, marked))
                 mains, asides = mains + (tag in _MAIN), asides + aside
-            if tag in _BLOCKS or aside:
+                if named:
+                    marked = Marked(marked, bool(_COMMENTS.search(names)))
+                    all_marked.append(marked)
+                elif tag in _MAIN and marked:
+                    marked.holds_main = True
+            if tag in _BLOCKS or aside or named:
                 block = cut()
     rest = page[at:]
     add(rest[:cutoff] if (cutoff := rest.find("<")) >= 0 and re.match(r"<[a-zA-Z/!]", rest[cutoff:]) else rest)
     cut()
+    _set_aside(found, all_marked)
     return found
 
 
+def _set_aside(blocks: list[Block], all_marked: list[Marked]) -> None:
+    """Set aside what lies in marked elements (outer ones first), except in those that hold the page's main element or most of its text.
+
+    Comments can be longer than the text they are about, so their length doesn't count.
+    """
+    total = 0
+    for b in blocks:
+        if not b.aside:
+            unlinked = len(b.text) - b.text.count(" ") - b.linked
+            total += unlinked
+            if b.marked:
+                b.marked.unlinked += unlinked
+    for m in reversed(all_marked):
+        if m.parent:
+            m.parent.unlinked += m.unlinked
+            m.parent.holds_main |= m.holds_main
+    for m in all_marked:
+        m.aside = bool(m.parent and m.parent.aside) or not m.holds_main and (m.comments or 2 * m.unlinked <= total)
+    for b in blocks:
+        b.aside = b.aside or bool(b.marked and b.marked.aside)
+
+
 def _first_pass(blocks: list[Block]) -> None:
     has_main = any(b.main and not b.aside for b in blocks)
     for b in blocks:
