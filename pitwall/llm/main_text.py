@@ -162,15 +162,21 @@ def _set_aside(blocks: list[Block], all_marked: list[Marked]) -> None:
 
 
 def _first_pass(blocks: list[Block]) -> None:
+    """If the long blocks together have too few stop words, the page's language is none of the listed ones, and length decides alone."""
     has_main = any(b.main and not b.aside for b in blocks)
+    long, all_words, all_stops = [], 0, 0
     for b in blocks:
         letters = len(b.text) - b.text.count(" ")
         if b.aside or has_main and not b.main or b.linked > MOST_LINKED * letters:
             b.good = False
         elif len(b.text) >= LONG_CHARS:
             words = _WORD.findall(b.text.lower())
-            if sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
-                b.good = True
+            stops = sum(w in STOP_WORDS for w in words)
+            long.append((b, stops >= STOP_SHARE * len(words)))
+            all_words, all_stops = all_words + len(words), all_stops + stops
+    for b, enough in long:
+        if enough or all_stops < STOP_SHARE * all_words:
+            b.good = True
 
 
 def _second_pass(blocks: list[Block]) -> None:
