@@ -22,9 +22,12 @@ from pitwall.llm.text_arrays import buffers, slices
 
 CELL_BITS = 14
 UNKNOWN = "und"
-#: At most this many texts of each language train the classifiers, and this many languages are learned.
-TEXTS_PER_LANGUAGE, LANGUAGES = 400, 200
-LANDMARKS, RIDGE = 256, 1e-2
+#: At most this many texts of each language train the classifiers.
+TEXTS_PER_LANGUAGE = 400
+#: Landmarks of the kernel matrix: at least so many, and so many for each language.
+LANDMARKS, LANDMARKS_PER_LANGUAGE, RIDGE = 256, 4, 1e-2
+#: Training texts whose presence vectors are unpacked at once.
+UNPACKED_ROWS = 1024
 
 _LETTER = np.full(256, 32, np.uint32)
 _LETTER[97:123] = np.arange(97, 123)
@@ -82,16 +85,15 @@ class LanguageModel:
 
 
 def training_sample(texts: DataFrame) -> DataFrame:
-    """At most TEXTS_PER_LANGUAGE rows of (text, lang) for each of the LANGUAGES most frequent languages.
+    """At most TEXTS_PER_LANGUAGE rows of (text, lang) for each language.
 
     Rows are taken by the order of a hash of the text, so the choice doesn't depend on how files are laid out.
     Copies of a text count once.
     """
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    counts = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    counts = texts.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("different"))
     order = (F.xxhash64("text") % 1_000_003 + 1_000_003) % 1_000_003
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, 3.0 * TEXTS_PER_LANGUAGE / r["count"]))]) if counts else F.lit(None)
-    near = texts.where(order < share[F.col("lang")] * 1_000_003) if counts else texts.limit(0)
+    near = texts.join(F.broadcast(counts), "lang").where(order * F.col("different") < 3.0 * TEXTS_PER_LANGUAGE * 1_000_003).select("text", "lang")
     from pyspark.sql import Window
 
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(order, "text"))
@@ -115,16 +117,26 @@ def fit(texts: DataFrame) -> LanguageModel:
     rows.sort(key=lambda r: (r["cells"], r["lang"]))
     np.random.default_rng(3).shuffle(rows)
     languages = sorted({r["lang"] for r in rows})
-    found = np.stack([np.unpackbits(np.frombuffer(r["cells"], np.uint8)) for r in rows]).astype(np.float32)
-    found /= np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
-    target = np.array([[1.0 if r["lang"] == x else -1.0 for x in languages] for r in rows])
-    chosen = found[:LANDMARKS]
-    values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
+    position = {x: k for k, x in enumerate(languages)}
+    own = np.array([position[r["lang"]] for r in rows])
+
+    def vectors(part: list[dict]) -> np.ndarray:
+        found = np.unpackbits(np.frombuffer(b"".join(r["cells"] for r in part), np.uint8)).reshape(len(part), -1).astype(np.float32)
+        return found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
+
+    chosen = vectors(rows[:max(LANDMARKS, LANDMARKS_PER_LANGUAGE * len(languages))])
+    values, axes = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     keep = values > 1e-6 * values.max()
-    root = vectors[:, keep] / np.sqrt(values[keep])
-    mapped = np.hstack([(found @ chosen.T) @ root, np.ones((len(rows), 1))])
-    balance = np.sqrt(1 / np.array([sum(r["lang"] == x["lang"] for r in rows) for x in rows]))[:, None]
-    penalty = np.eye(mapped.shape[1]) * RIDGE * (balance**2).sum() / len(languages)
-    penalty[-1, -1] = 1e-9
-    weights = np.linalg.solve((mapped * balance).T @ (mapped * balance) + penalty, (mapped * balance).T @ (target * balance))
+    root = axes[:, keep] / np.sqrt(values[keep])
+    # Every language weighs the same, however many texts it has.
+    weight = 1 / np.bincount(own)[own]
+    left, right = np.eye(root.shape[1] + 1) * RIDGE, np.zeros((root.shape[1] + 1, len(languages)))
+    left[-1, -1] = 1e-9
+    for a in range(0, len(rows), UNPACKED_ROWS):
+        part = slice(a, a + UNPACKED_ROWS)
+        mapped = np.hstack([(vectors(rows[part]) @ chosen.T) @ root, np.ones((len(rows[part]), 1))])
+        weighted = (mapped * weight[part, None]).T
+        left += weighted @ mapped
+        right += weighted @ np.where(own[part, None] == np.arange(len(languages)), 1.0, -1.0)
+    weights = np.linalg.solve(left, right)
     return LanguageModel(languages, np.vstack([chosen.T @ (root @ weights[:-1]), weights[-1:]]).astype(np.float32))
