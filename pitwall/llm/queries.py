@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+from hashlib import sha256
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import bpe, decontamination, language
+from pitwall.llm import token_alignment as alignment
 from pitwall.llm.main_text import extract_main_text
 from pitwall.llm.near_duplicates import near_duplicates
 from pitwall.llm.nearest import nearest_neighbours
 from pitwall.llm.repeated_bytes import drop_repeated_bytes
 from pitwall.llm.repeated_words import drop_repeated_passages
 from pitwall.llm.secret_scan import secret_spans
+from pitwall.llm.simhash import simhash_groups
 from pitwall.llm.text_arrays import bound_batches
 
 
@@ -82,3 +89,38 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page and its length."""
     pages = _read(spark, folder, "pages").select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash and its group of documents with nearly the same one, named by the smallest doc_id."""
+    return simhash_groups(_read(spark, folder, "documents")).select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+@lru_cache(1)
+def _marked_ids(n: int) -> list[str]:
+    """Every id below n with each sign that can follow it: within a group, between its two sides, after it."""
+    return [f"{k}{mark}" for k in range(n) for mark in ",|;"]
+
+
+def _group_digests(groups: pa.Array) -> pa.Array:
+    """SHA-256 of each alignment written as ids, like 5,6|7;8|9; empty without tokens."""
+    (a, b, a_sizes, b_sizes), (a_starts, b_starts, *_) = alignment.flat_groups(groups)
+    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+    codes, a_codes, b_codes = np.zeros(len(a) + len(b), np.int64), 3 * a, 3 * b
+    a_codes[a_ends - 1] += 1
+    b_codes[b_ends - 1] += 2
+    codes[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = a_codes
+    codes[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = b_codes
+    names, starts = _marked_ids(1 << int(codes.max(initial=0) // 3).bit_length()), a_starts + b_starts
+    texts = ("".join(map(names.__getitem__, codes[first:end].tolist()))[:-1] for first, end in zip(starts[:-1], starts[1:], strict=True))
+    return pa.array([sha256(text.encode()).hexdigest() if text else "" for text in texts], pa.string())
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str, vocabulary: str | None = None, model: str | None = None) -> DataFrame:
+    """Per document: how two tokenizers' tokens align, and how usual its links between them are among all documents."""
+    groups = alignment.align_tokens(F.col("text"), bpe.read_vocabulary(vocabulary), alignment.read_piece_model(model))
+    size = lambda name: F.size(f"groups.{name}").cast("long")
+    rows = _read(spark, folder, "documents").select("doc_id", groups.alias("groups")).select(
+        "doc_id", size("a").alias("n_a"), size("b").alias("n_b"), size("a_sizes").alias("n_groups"), size("a_sizes").alias("n_links"),
+        F.arrow_udf(_group_digests, "string")("groups").alias("groups_sha256"), alignment.linked_pairs(F.col("groups")).alias("links"))
+    return alignment.score_links(rows).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
