@@ -97,9 +97,10 @@ def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @lru_cache(1)
-def _marked_ids(n: int) -> list[str]:
-    """Every id below n with each sign that can follow it: within a group, between its two sides, after it."""
-    return [f"{k}{mark}" for k in range(n) for mark in ",|;"]
+def _marked_ids(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every id below n with each sign that can follow it (within a group, between its two sides, after it), and where each starts."""
+    texts = [f"{k}{mark}".encode() for k in range(n) for mark in ",|;"]
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
 
 
 def _group_digests(groups: pa.Array) -> pa.Array:
@@ -111,9 +112,15 @@ def _group_digests(groups: pa.Array) -> pa.Array:
     b_codes[b_ends - 1] += 2
     codes[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = a_codes
     codes[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = b_codes
-    names, starts = _marked_ids(1 << int(codes.max(initial=0) // 3).bit_length()), a_starts + b_starts
-    texts = ("".join(map(names.__getitem__, codes[first:end].tolist()))[:-1] for first, end in zip(starts[:-1], starts[1:], strict=True))
-    return pa.array([sha256(text.encode()).hexdigest() if text else "" for text in texts], pa.string())
+    letters, at = _marked_ids(1 << int(codes.max(initial=0) // 3).bit_length())
+
+    def digest(own: np.ndarray) -> str:
+        sizes = at[own + 1] - at[own]
+        ends = np.cumsum(sizes)
+        return sha256(letters[np.arange(ends[-1]) + np.repeat(at[own] - ends + sizes, sizes)][:-1]).hexdigest()
+
+    starts = a_starts + b_starts
+    return pa.array([digest(codes[first:end]) if end > first else "" for first, end in zip(starts[:-1], starts[1:], strict=True)], pa.string())
 
 
 def tokenizer_agreement(spark: SparkSession, folder: str, vocabulary: str | None = None, model: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,14 @@ from pitwall.session import new_run_dir
 
 #: Pairs with at least this share of all links are looked up in a broadcast table, which thus has at most 100,000 rows.
 FREQUENT_SHARE = 1e-5
+#: Tokens in the shortest stretch that is compared at once.
+PROBE = 8
 
 
 def _stretch(one: bytes, other: bytes, i: int, j: int) -> int:
-    """For how many tokens the ends from i and from j on are the same; eight bytes each."""
-    length, step, growing = 0, 1, True
-    while step:
+    """For about how many tokens, PROBE or fewer too low, the ends from i and from j on are the same; eight bytes each."""
+    length, step, growing = 0, PROBE, True
+    while step >= PROBE:
         probe = one[8 * (i + length):8 * (i + length + step)]
         if probe and probe == other[8 * (j + length):8 * (j + length + step)]:
             length += len(probe) // 8
@@ -38,27 +41,35 @@ def _stretch(one: bytes, other: bytes, i: int, j: int) -> int:
     return length
 
 
-def common_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[list[int], list[int]]:
+def common_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of either side lie before each common end.  Both arrays must grow and reach the same last value."""
     one, other = a_ends.astype("<i8").tobytes(), b_ends.astype("<i8").tobytes()
-    a, b = a_ends.tolist(), b_ends.tolist()
-    a_stops, b_stops = [], []
+    a, b = [*a_ends.tolist(), -1], [*b_ends.tolist(), -2]
     i = j = 0
-    while i < len(a):
+    a_inner, b_inner = [], []
+    while True:
         length = _stretch(one, other, i, j)
-        a_stops.extend(range(i + 1, i + length + 1))
-        b_stops.extend(range(j + 1, j + length + 1))
         i, j = i + length, j + length
-        if i < len(a):
-            while a[i] != b[j]:
-                if a[i] < b[j]:
-                    i += 1
-                else:
-                    j += 1
-            i, j = i + 1, j + 1
-            a_stops.append(i)
-            b_stops.append(j)
-    return a_stops, b_stops
+        while a[i] == b[j]:
+            i += 1
+            j += 1
+        if a[i] < 0:
+            return np.delete(np.arange(1, len(a)), a_inner), np.delete(np.arange(1, len(b)), b_inner)
+        while a[i] != b[j]:
+            if a[i] < b[j]:
+                a_inner.append(i)
+                i += 1
+            else:
+                b_inner.append(j)
+                j += 1
+        i += 1
+        j += 1
+
+
+def _flat(rows: list) -> tuple[np.ndarray, np.ndarray]:
+    """All rows after each other, and where each starts (one more entry: the end)."""
+    starts = np.cumsum([0, *map(len, rows)])
+    return np.fromiter(chain.from_iterable(rows), np.int32, starts[-1]), starts
 
 
 class TokenizerPair:
@@ -75,17 +86,21 @@ class TokenizerPair:
         self.b_pieces = [bytes.fromhex(name[3:5]) if self.b.is_byte(k) else name.replace("▁", " ").encode() for k, name in enumerate(names)]
         self.b_sizes = np.array([len(piece) for piece in self.b_pieces], np.int64)
 
-    def align(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int], np.ndarray, np.ndarray]]:
-        """For each text the ids of both sides, and how many of them each group has; nothing if either side doesn't keep the text."""
-        none = [], [], np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for text, b in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1), strict=True):
+    def align(self, texts: list[str | None]) -> pa.StructArray:
+        """For each text the ids of both sides and how many of them each group has; none if either side doesn't keep the text."""
+        a, b = [], self.b.encode([t or "" for t in texts], num_threads=1)
+        for k, text in enumerate(texts):
             whole = f" {text}"
-            if not text or b"".join(map(self.b_pieces.__getitem__, b)) != whole.encode():
-                yield none
-                continue
-            a = self.a.encode_ordinary(whole)
-            stops = common_ends(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]))
-            yield a, b, *(np.diff(s, prepend=0) for s in stops)
+            kept = text and b"".join(map(self.b_pieces.__getitem__, b[k])) == whole.encode()
+            a.append(self.a.encode_ordinary(whole) if kept else [])
+            b[k] = b[k] if kept else []
+        (a, a_starts), (b, b_starts) = _flat(a), _flat(b)
+        # A text's last tokens end together, so all texts can be aligned in a row.
+        a_stops, b_stops = common_ends(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]))
+        starts = np.searchsorted(a_stops, a_starts, "right")
+        columns = [(a_starts, a), (b_starts, b), (starts, np.diff(a_stops, prepend=0)), (starts, np.diff(b_stops, prepend=0))]
+        lists = [pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values.astype(np.int32))) for at, values in columns]
+        return pa.StructArray.from_arrays(lists, ["a", "b", "a_sizes", "b_sizes"])
 
 
 def read_piece_model(path: str | None = None) -> bytes:
@@ -94,26 +109,20 @@ def read_piece_model(path: str | None = None) -> bytes:
         return f.read()
 
 
-def _lists(rows: list) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *(np.asarray(r, np.int32) for r in rows)])))
-
-
 def align_tokens(text: Column, spec: str, model: bytes) -> Column:
     """Ids of both tokenizers for each whole text (``a``, ``b``), and how many of each side every group has (``a_sizes``, ``b_sizes``).
 
     A group ends where tokens of both sides end.  ``spec`` is the JSON of a byte-level BPE tokenizer, ``model`` a sentencepiece
     model.  Special tokens are neither added nor looked for.  Null and empty texts have no tokens, nor do texts that a tokenizer changes.
     """
-    vocabulary, names = Vocabulary(spec), ["a", "b", "a_sizes", "b_sizes"]
+    vocabulary, kind = Vocabulary(spec), "struct<a:array<int>,b:array<int>,a_sizes:array<int>,b_sizes:array<int>>"
 
     def groups(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pair = TokenizerPair(vocabulary, model)
         for texts in batches:
-            found = [row for first, last in slices(buffers(texts)[1]) for row in pair.align(texts[first:last].to_pylist())]
-            yield pa.StructArray.from_arrays([_lists([row[k] for row in found]) for k in range(4)], names)
+            yield pa.concat_arrays([pair.align([]), *(pair.align(texts[first:last].to_pylist()) for first, last in slices(buffers(texts)[1]))])
 
-    return F.arrow_udf(groups, "struct<a:array<int>,b:array<int>,a_sizes:array<int>,b_sizes:array<int>>")(text)
+    return F.arrow_udf(groups, kind)(text)
 
 
 def flat_groups(alignment: pa.StructArray) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -126,12 +135,10 @@ def flat_groups(alignment: pa.StructArray) -> tuple[list[np.ndarray], list[np.nd
 def _linked_pairs(alignment: pa.Array) -> pa.Array:
     (a, b, a_sizes, b_sizes), (*_, starts) = flat_groups(alignment)
     pairs = a[np.cumsum(a_sizes) - 1] << 32 | b[np.cumsum(b_sizes) - 1]
-    owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    order = np.lexsort((pairs, owner))
-    pairs, owner = pairs[order], owner[order]
-    first = np.flatnonzero((np.diff(pairs, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
-    counts = np.diff(first, append=len(pairs)).astype(np.int32)
-    return pa.MapArray.from_arrays(pa.array(np.searchsorted(owner[first], np.arange(len(starts))).astype(np.int32)), pa.array(pairs[first]), pa.array(counts))
+    found = [np.unique(pairs[first:end], return_counts=True) for first, end in zip(starts[:-1], starts[1:], strict=True)]
+    ends = np.cumsum([0, *(len(n) for _, n in found)]).astype(np.int32)
+    keys, counts = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found, strict=True) if found else ((), ())))
+    return pa.MapArray.from_arrays(pa.array(ends), pa.array(keys), pa.array(counts.astype(np.int32)))
 
 
 def linked_pairs(alignment: Column) -> Column:

@@ -142,7 +142,8 @@ def test_common_ends_on_random_cuts():
             both = [k for k in range(1, n) if rng.random() < share]
             one, other = (sorted({*both, *rng.sample(range(1, n + 1), rng.randint(0, n // 3)), n}) for _ in range(2))
             common = sorted({*one} & {*other})
-            assert common_ends(np.array(one), np.array(other)) == ([one.index(e) + 1 for e in common], [other.index(e) + 1 for e in common])
+            found = [stops.tolist() for stops in common_ends(np.array(one), np.array(other))]
+            assert found == [[one.index(e) + 1 for e in common], [other.index(e) + 1 for e in common]]
 
 
 def test_tokenizer_agreement_matches_a_direct_count(spark, scratch):
