@@ -39,15 +39,17 @@ def flatten_entries(race_feed: DataFrame, chosen: DataFrame, kind: str,
     column of ``chosen`` sets it per response, and NULL leaves the 0.
     ``chosen_fixed`` says ``chosen`` derives from materialised headers, so its
     size check can count it directly instead of checkpointing it first.
+    Responses that come parsed already (with ``entries`` instead of ``payload``) are not parsed again.
     """
     picked = chosen.where(F.col("kind") == kind).select(
         "doc_id", "season", "round_number", "race_name", "race_date",
         F.lit(pit_lane_grid).cast("int").alias("pit_lane_grid"))
-    docs = race_feed.select("doc_id", "payload").join(bounded_broadcast(picked, materialize=not chosen_fixed),
-                                                      "doc_id")
-    race = first_race(F.from_json("payload", RACE_PAYLOAD))
+    parsed = "entries" in race_feed.columns
+    docs = race_feed.select("doc_id", "entries" if parsed else "payload").join(
+        bounded_broadcast(picked, materialize=not chosen_fixed), "doc_id")
+    entries = F.col("entries") if parsed else entries_of(F.lit(kind), first_race(F.from_json("payload", RACE_PAYLOAD)))
     rows = docs.select("season", "round_number", "race_name", "race_date", "pit_lane_grid",
-                       F.explode(entries_of(F.lit(kind), race)).alias("e"))
+                       F.explode(entries).alias("e"))
     e = F.col("e")
     grid = whole_number(e["grid"])
     grid = F.when(grid == 0, F.coalesce("pit_lane_grid", F.lit(0))).otherwise(grid)

@@ -152,7 +152,7 @@ def multi_pick_rounds(picks: DataFrame) -> DataFrame:
             .where(F.col("drivers") >= 2))
 
 
-def _norm_name(name):
+def name_key(name):
     trimmed = F.regexp_replace(name, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
     return F.lower(trimmed)
 
@@ -161,7 +161,7 @@ def player_name_variants(picks: DataFrame) -> DataFrame:
     """Player names that differ only in case or surrounding white space, with a canonical spelling."""
     per = (picks.where(F.col("name").isNotNull()).groupBy("season", "name")
            .agg(F.count(F.lit(1)).alias("rows"))
-           .withColumn("_norm", _norm_name(F.col("name"))))
+           .withColumn("_norm", name_key(F.col("name"))))
     groups = per.groupBy("season", "_norm").agg(
         F.count(F.lit(1)).alias("_variants"),
         F.min(F.struct((-F.col("rows")).alias("neg"), F.col("name").alias("name"))).alias("_best"))

@@ -38,8 +38,8 @@ REJECT_DDL = ("kind STRING, season INT, round_number INT, documents BIGINT, reas
 
 
 def header_rows(race_feed: DataFrame) -> DataFrame:
-    """Parsed headers and verdicts without the entry arrays (one small row per response)."""
-    return with_headers(race_feed).drop("entries")
+    """Parsed headers and verdicts without the entry arrays (one small row per response, which may come parsed already)."""
+    return (race_feed if "entries" in race_feed.columns else with_headers(race_feed)).drop("entries")
 
 
 def is_live(headers: DataFrame) -> DataFrame:
@@ -182,6 +182,14 @@ def plan_rounds(race_feed: DataFrame, headers: DataFrame, schedule: DataFrame, m
     return read_rounds(race_feed, choose_rounds(headers, schedule, mode, stored_keys))
 
 
+def corrected_documents(headers: DataFrame, results: DataFrame, sprint: DataFrame) -> DataFrame:
+    """The latest valid response of every stored round and kind, in the shape of chosen documents."""
+    keys = ["kind", "season", "round_number"]
+    stored = results.select(F.lit("results").alias("kind"), *keys[1:]).union(sprint.select(F.lit("sprint").alias("kind"), *keys[1:])).distinct()
+    latest = headers.where("valid").groupBy(*keys).agg(F.max(F.struct("fetched_at", "doc_id", "race_name", "race_date")).alias("latest"))
+    return latest.join(stored, keys, "left_semi").select(*keys, "latest.*")
+
+
 def league_rounds(race_feed: DataFrame, schedule: DataFrame, stored_keys: DataFrame | None = None,
                   headers: DataFrame | None = None) -> RoundBatch:
     """What a league run stores from a race feed: backfill of numbered polls, then live polls.

@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import calendar as cal
-from pitwall.operators import feed, gates, league, quality, racing
+from pitwall.operators import feed, gates, league, quality, racing, standings
 from pitwall.operators import picks as pick_ops
 from pitwall.operators import scoring as scoring_ops
-from pitwall.operators.flatten import RESULT_COLUMNS, SPRINT_COLUMNS, mask_fastest_lap
+from pitwall.operators.flatten import RESULT_COLUMNS, SPRINT_COLUMNS, mask_fastest_lap, results_rows, sprint_rows
 from pitwall.operators.picks import PICKS_COLUMNS
 from pitwall.operators.scoring import BASIC_COLUMNS, EXTENDED_COLUMNS
+from pitwall.operators.rounds import corrected_documents
 from pitwall.operators.sizing import materialized
 from pitwall.plans import exports, loads
 from pitwall.plans.league import League
 from pitwall.plans.warehouse import Warehouse
 from pitwall.session import new_run_dir
-from pitwall.sources.landing import read_landing
+from pitwall.sources.landing import read_landing, read_table
 
 # Default cut-off between "already loaded" and "newly arrived" responses.
 DEFAULT_CUTOFF = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
@@ -485,3 +486,69 @@ def deadline_adjusted_standings(spark: SparkSession, folder: str) -> DataFrame:
     lg = _league(spark, folder)
     return quality.deadline_adjusted_standings(lg.landing.pick_sheets, lg.tabs, lg.schedule, lg.results,
                                                lg.sprint, lg.landing.scoring)
+
+
+def next_pick_advice(spark: SparkSession, folder: str, season: int = CURRENT_SEASON) -> DataFrame:
+    from pitwall.operators import models
+
+    lg = _league(spark, folder)
+    return models.next_pick_advice(lg.results, lg.sprint, lg.landing.scoring, lg.roster, season)
+
+
+# ------------------------------------------------------- further standings
+
+def standings_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The league table as it stood after every round."""
+    return standings.standings_history(_league(spark, folder).scored)
+
+
+def career_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Players ranked over all seasons, whatever name they played under."""
+    lg = _league(spark, folder)
+    return standings.career_standings(lg.scored, lg.tabs, read_table(spark, folder, "player_register"))
+
+
+def late_pick_policy(spark: SparkSession, folder: str) -> DataFrame:
+    """Standings under the league's rule on late picks; the rule in force is stored for every season and round."""
+    lg = _league(spark, folder)
+    wh = _warehouse(spark, "late-pick-policy")
+    rounds = lg.schedule.select("season", F.col("round").alias("round_number")).union(
+        lg.tabs.select("season", F.col("sheet").try_cast("int")))
+    wh.append("late_rules", standings.late_rules_in_force(read_table(spark, folder, "late_pick_rules"), rounds))
+    flagged = quality.on_time_picks(lg.landing.pick_sheets, lg.tabs, lg.schedule)
+    scored = scoring_ops.score_picks(flagged, lg.results, lg.sprint, lg.landing.scoring, sides_stored=True, carry=["late"])
+    return standings.late_policy_standings(scored, wh.read("late_rules"))
+
+
+def corrected_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Points and standing by the stored results, and by the latest response of each stored round."""
+    lg = _league(spark, folder)
+    latest = materialized(corrected_documents(lg.headers, lg.results, lg.sprint))
+    results, sprint = (materialized(rows(lg.landing.race_feed, latest, chosen_fixed=True)) for rows in (results_rows, sprint_rows))
+    return standings.corrected_standings(lg.scored, scoring_ops.score_picks(lg.picks, results, sprint, lg.landing.scoring, sides_stored=True))
+
+
+def title_odds(spark: SparkSession, folder: str, season: int | None = None) -> DataFrame:
+    """Every player's chance of winning a season, by default the latest one with results."""
+    from pitwall.operators import title_odds as odds
+
+    lg = _league(spark, folder)
+    season = season or lg.results.agg(F.max("season")).first()[0]
+    # A season has a few dozen rounds.
+    past = sorted(r[0] for r in lg.results.where(F.col("season") == season).select("round_number").distinct().collect())
+    remaining = lg.schedule.where((F.col("season") == season) & (F.col("round") > max(past, default=0))).count()
+    return odds.title_odds(lg.scored, season, past, remaining)
+
+
+def round_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """What every scheduled race still lacks before its scores can be published."""
+    lg = _league(spark, folder)
+    return quality.round_completeness(lg.schedule, lg.headers, lg.picks, lg.results, lg.sprint)
+
+
+def feed_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that the fetched responses hold, foreseen or not."""
+    from pitwall.operators import field_profile
+
+    landing = read_landing(spark, folder)
+    return field_profile.feed_field_profile({name: getattr(landing, name) for name in ("race_feed", "calendar_feed", "roster_feed")})

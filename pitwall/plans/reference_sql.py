@@ -786,3 +786,112 @@ ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY season ORDER BY total_points
 dropped AS (SELECT season, name, count(*) FILTER (WHERE late) AS late_picks FROM flagged GROUP BY season, name)
 SELECT r.season, r.name, r.total_points, r.picks, r.rounds, r.standing, coalesce(d.late_picks, 0) AS late_picks
 FROM ranked r LEFT JOIN dropped d ON r.season = d.season AND r.name IS NOT DISTINCT FROM d.name"""
+
+# ------------------------------------------------------- further standings
+
+STANDINGS_HISTORY_SQL = f"""WITH {FACTS_CTE},
+earned AS (SELECT season, CAST(sheet AS INTEGER) AS round_number, name, sum(total_points) AS points FROM totals GROUP BY ALL),
+rounds AS (SELECT DISTINCT season, round_number FROM earned),
+players AS (SELECT season, name, min(round_number) AS first_round FROM earned GROUP BY ALL),
+filled AS (
+    SELECT p.season, r.round_number, p.name, CAST(coalesce(e.points, 0) AS BIGINT) AS round_points
+    FROM players p JOIN rounds r ON r.season = p.season AND r.round_number >= p.first_round
+    LEFT JOIN earned e ON e.season = p.season AND e.round_number = r.round_number AND e.name IS NOT DISTINCT FROM p.name
+),
+running AS (SELECT *, CAST(sum(round_points) OVER (PARTITION BY season, name ORDER BY round_number) AS BIGINT) AS total_points FROM filled),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY season, round_number ORDER BY total_points DESC) AS INTEGER) AS standing FROM running)
+SELECT *, lag(standing) OVER (PARTITION BY season, name ORDER BY round_number) - standing AS moved FROM ranked"""
+
+CAREER_STANDINGS_SQL = f"""WITH {FACTS_CTE},
+register AS (
+    SELECT *, lower(regexp_replace(name, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) AS norm FROM player_register
+),
+rows_ AS (
+    SELECT t.season, t.total_points, (
+        SELECT max(ROW(r.registered_at, r.entry_id, r.player_id)) FROM register r
+        WHERE r.norm = lower(regexp_replace(t.name, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) AND r.registered_at <= b.exported_at
+    ) AS holder
+    FROM totals t JOIN tabs b ON b.season = t.season AND b.sheet = t.sheet
+),
+careers AS (
+    SELECT holder[3] AS player_id, count(DISTINCT season) AS seasons, count(*) AS picks, CAST(sum(total_points) AS BIGINT) AS total_points
+    FROM rows_ GROUP BY ALL
+)
+SELECT player_id, (SELECT arg_max(r.name, ROW(r.registered_at, r.entry_id)) FROM player_register r WHERE r.player_id = c.player_id) AS name,
+       seasons, picks, total_points,
+       CASE WHEN player_id IS NOT NULL THEN CAST(rank() OVER (PARTITION BY player_id IS NULL ORDER BY total_points DESC) AS INTEGER) END AS standing
+FROM careers c"""
+
+LATE_PICK_POLICY_SQL = f"""WITH {STORED_CTE}, {PICKS_CTE},
+deadlines AS (SELECT season, round, TRY_CAST(CAST(qualifying_date AS VARCHAR) || ' ' || qualifying_time AS TIMESTAMP) AS deadline FROM schedule),
+notices AS (
+    SELECT season, coalesce(from_round, 1) AS from_round, lower(trim(rule)) AS rule, announced_at, notice_id
+    FROM late_pick_rules WHERE lower(trim(rule)) IN ('drop', 'zero', 'keep')
+),
+flagged AS (
+    SELECT p.season, p.name, coalesce(g.gp, 0) + coalesce(sp.sprint, 0) + coalesce(fl.fastest_lap, 0) AS points,
+           coalesce(CASE WHEN regexp_full_match(p.submitted_at, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                         THEN TRY_STRPTIME(p.submitted_at, '%m/%d/%Y %H:%M:%S') END >= d.deadline, FALSE) AS late,
+           coalesce((SELECT arg_max(n.rule, ROW(n.from_round, n.announced_at, n.notice_id)) FROM notices n
+                     WHERE n.season = p.season AND n.from_round <= CAST(p.sheet AS INTEGER)), 'keep') AS rule
+    FROM pick_sheets p JOIN tabs t ON p.season = t.season AND p.sheet = t.sheet AND p.exported_at = t.exported_at
+    LEFT JOIN deadlines d ON d.season = p.season AND d.round = CAST(p.sheet AS INTEGER)
+    LEFT JOIN stored_results r ON p.season = r.season AND p.driver = r.driver AND p.race_name = r.race_name
+    LEFT JOIN stored_sprint s ON p.season = s.season AND p.driver = s.driver AND p.race_name = s.race_name
+    LEFT JOIN scoring g ON r.position = g.position
+    LEFT JOIN scoring sp ON s.position = sp.position
+    LEFT JOIN scoring fl ON r.fastest_lap_rank = fl.position
+),
+tbl AS (
+    SELECT season, name, CAST(coalesce(sum(points) FILTER (WHERE NOT late OR rule = 'keep'), 0) AS BIGINT) AS total_points,
+           count(*) FILTER (WHERE NOT late OR rule <> 'drop') AS picks, count(*) FILTER (WHERE late AND rule = 'drop') AS late_dropped,
+           count(*) FILTER (WHERE late AND rule = 'zero') AS late_zeroed, count(*) FILTER (WHERE late AND rule = 'keep') AS late_kept
+    FROM flagged GROUP BY ALL
+)
+SELECT *, CAST(rank() OVER (PARTITION BY season ORDER BY total_points DESC) AS INTEGER) AS standing FROM tbl"""
+
+CORRECTED_STANDINGS_SQL = f"""WITH {FACTS_CTE},
+latest AS (
+    SELECT h.* FROM headers h
+    WHERE h.reason IS NULL AND (
+        (h.kind = 'results' AND EXISTS (SELECT 1 FROM stored_results r WHERE r.season = h.season AND r.round_number = h.round_number))
+        OR (h.kind = 'sprint' AND EXISTS (SELECT 1 FROM stored_sprint r WHERE r.season = h.season AND r.round_number = h.round_number)))
+    QUALIFY row_number() OVER (PARTITION BY kind, season, round_number ORDER BY fetched_at DESC, doc_id DESC) = 1
+),
+result_docs AS (SELECT * FROM latest WHERE kind = 'results'),
+sprint_docs AS (SELECT * FROM latest WHERE kind = 'sprint'),
+{_flatten_cte("new_results", "result_docs", "results")},
+{_flatten_cte("new_sprint", "sprint_docs", "sprint")},
+rescored AS (
+    SELECT p.season, p.name, sum(coalesce(g.gp, 0) + coalesce(sp.sprint, 0) + coalesce(fl.fastest_lap, 0)) AS points
+    FROM picks p
+    LEFT JOIN new_results r ON p.season = r.season AND p.driver = r.driver AND p.race_name = r.race_name
+    LEFT JOIN new_sprint s ON p.season = s.season AND p.driver = s.driver AND p.race_name = s.race_name
+    LEFT JOIN scoring g ON r.position = g.position
+    LEFT JOIN scoring sp ON s.position = sp.position
+    LEFT JOIN scoring fl ON r.fastest_lap_rank = fl.position
+    GROUP BY ALL
+),
+before AS (SELECT season, name, sum(total_points) AS points FROM totals GROUP BY ALL)
+SELECT o.season, o.name, CAST(o.points AS BIGINT) AS old_points, CAST(n.points AS BIGINT) AS new_points,
+       CAST(rank() OVER (PARTITION BY o.season ORDER BY o.points DESC) AS INTEGER) AS old_standing,
+       CAST(rank() OVER (PARTITION BY o.season ORDER BY n.points DESC) AS INTEGER) AS new_standing
+FROM before o JOIN rescored n ON n.season = o.season AND n.name IS NOT DISTINCT FROM o.name"""
+
+ROUND_COMPLETENESS_SQL = f"""WITH {STORED_CTE}, {PICKS_CTE},
+judged AS (
+    SELECT s.season, s.round, s.race,
+           CASE WHEN EXISTS (SELECT 1 FROM stored_results r WHERE r.season = s.season AND r.round_number = s.round) THEN 'stored'
+                WHEN EXISTS (SELECT 1 FROM headers h WHERE h.kind = 'results' AND h.season = s.season AND h.round_number = s.round) THEN 'arrived'
+                ELSE 'missing' END AS results,
+           CASE WHEN s.sprint_date IS NULL THEN 'none'
+                WHEN EXISTS (SELECT 1 FROM stored_sprint r WHERE r.season = s.season AND r.round_number = s.round) THEN 'stored'
+                WHEN EXISTS (SELECT 1 FROM headers h WHERE h.kind = 'sprint' AND h.season = s.season AND h.round_number = s.round) THEN 'arrived'
+                ELSE 'missing' END AS sprint,
+           (SELECT bool_or(coalesce(r.race_name = s.race, FALSE)) FROM stored_results r WHERE r.season = s.season AND r.round_number = s.round) AS name_matches,
+           (SELECT count(*) FROM picks p WHERE p.season = s.season AND CAST(p.sheet AS INTEGER) = s.round) AS picks,
+           (SELECT count(*) FROM picks p SEMI JOIN stored_results r ON r.season = p.season AND r.race_name = p.race_name AND r.driver = p.driver
+            WHERE p.season = s.season AND CAST(p.sheet AS INTEGER) = s.round) AS matched_picks
+    FROM schedule s
+)
+SELECT *, coalesce(results = 'stored' AND sprint IN ('stored', 'none') AND name_matches AND matched_picks > 0, FALSE) AS complete FROM judged"""

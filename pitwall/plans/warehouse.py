@@ -18,9 +18,15 @@ from pitwall.operators.flatten import RESULT_DDL, SPRINT_DDL
 from pitwall.operators.picks import PICKS_DDL
 from pitwall.operators.rounds import REJECT_DDL
 from pitwall.operators.scoring import BASIC_DDL, EXTENDED_DDL
+from pitwall.sources.payloads import ENTRIES
 
 RAW_FEED_DDL = ("doc_id BIGINT, kind STRING, requested_round STRING, fetched_at TIMESTAMP, "
                 "http_status INT, payload STRING, season INT, batch_id BIGINT")
+# Parsed responses, so that a stream parses each payload once.
+RESPONSES_DDL = ("doc_id BIGINT, kind STRING, fetched_at TIMESTAMP, requested_round STRING, http_status INT, "
+                 "folder_season INT, round_number INT, race_name STRING, race_date DATE, race_time_text STRING, "
+                 f"race_date_text STRING, entries {ENTRIES.simpleString()}, reason STRING, valid BOOLEAN, season INT, batch_id BIGINT")
+LATE_RULES_DDL = "season INT, round_number INT, rule STRING"
 PICK_EXPORTS_DDL = ("sheet STRING, exported_at TIMESTAMP, name STRING, race_date STRING, race_name STRING, "
                     "driver STRING, submitted_at STRING, season INT, batch_id BIGINT")
 STANDINGS_DDL = "season INT, name STRING, total_points BIGINT, picks BIGINT, rounds BIGINT, standing INT"
@@ -40,6 +46,8 @@ TABLES = {
     "extended_facts": (EXTENDED_DDL, ["season"]),
     "standings": (STANDINGS_DDL, ["season"]),
     "raw_feed": (RAW_FEED_DDL, ["season", "batch_id"]),
+    "responses": (RESPONSES_DDL, ["season", "batch_id"]),
+    "late_rules": (LATE_RULES_DDL, ["season"]),
     "pick_exports": (PICK_EXPORTS_DDL, ["season", "sheet", "batch_id"]),
     "feed_health": (FEED_HEALTH_DDL, ["batch_id"]),
 }

@@ -7,7 +7,7 @@ a plan asks for.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -49,12 +49,29 @@ SCORING = T.StructType([
     T.StructField("fastest_lap", T.IntegerType()),
 ])
 
+PLAYER_REGISTER = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("player_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("registered_at", T.TimestampType()),
+])
+
+LATE_PICK_RULES = T.StructType([
+    T.StructField("notice_id", T.LongType()),
+    T.StructField("season", T.IntegerType()),
+    T.StructField("from_round", T.IntegerType()),
+    T.StructField("rule", T.StringType()),
+    T.StructField("announced_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "race_feed": RACE_FEED,
     "calendar_feed": CALENDAR_FEED,
     "roster_feed": ROSTER_FEED,
     "pick_sheets": PICK_SHEETS,
     "scoring": SCORING,
+    "player_register": PLAYER_REGISTER,
+    "late_pick_rules": LATE_PICK_RULES,
 }
 
 
@@ -74,11 +91,9 @@ class Landing:
     scoring: DataFrame
 
     def replace(self, **changes) -> "Landing":
-        values = {k: getattr(self, k) for k in SCHEMAS}
-        values.update(changes)
-        return Landing(**values)
+        return replace(self, **changes)
 
 
 def read_landing(spark: SparkSession, folder: str) -> Landing:
-    """All landed tables of one folder."""
-    return Landing(**{name: read_table(spark, folder, name) for name in SCHEMAS})
+    """The landed inputs of a league run in one folder."""
+    return Landing(**{field.name: read_table(spark, folder, field.name) for field in fields(Landing)})

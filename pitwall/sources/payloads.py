@@ -30,11 +30,13 @@ RESULT_ENTRY = _struct(
     FastestLap=_struct("rank", "lap"),
 )
 
+ENTRIES = T.ArrayType(RESULT_ENTRY)
+
 RACE = _struct(
     "season", "round", "raceName", "date", "time",
     Circuit=_struct("circuitId", "circuitName"),
-    Results=T.ArrayType(RESULT_ENTRY),
-    SprintResults=T.ArrayType(RESULT_ENTRY),
+    Results=ENTRIES,
+    SprintResults=ENTRIES,
 )
 
 RACE_PAYLOAD = _struct(MRData=_struct(RaceTable=_struct("season", "round", Races=T.ArrayType(RACE))))

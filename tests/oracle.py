@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-LANDED = ["race_feed", "calendar_feed", "roster_feed", "pick_sheets", "scoring"]
+LANDED = ["race_feed", "calendar_feed", "roster_feed", "pick_sheets", "scoring", "player_register", "late_pick_rules"]
 
 
 def run_sql(folder: str, sql: str) -> pd.DataFrame:

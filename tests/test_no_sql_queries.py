@@ -181,7 +181,8 @@ def test_name_suggestions_match_brute_force(spark, odd, league):
             continue
         full = {x for x in names if _fold(x) == _fold(driver)}
         family = {x for x in names if " " in x and _fold(x.split(" ", 1)[1]) == _fold(driver)}
-        pick = next(iter(full)) if len(full) == 1 else (next(iter(family)) if len(family) == 1 else None)
+        names = full or family
+        pick = next(iter(names)) if len(names) == 1 else None
         if pick is not None and pick != driver:
             want[(season, driver)] = (pick, n)
     got = {(r["season"], r["driver"]): (r["suggestion"], r["picks"])
