@@ -14,20 +14,17 @@ from pitwall.llm import bpe, decontamination, language, near_duplicates, secret_
 from pitwall.llm.text_arrays import bound_batches
 from pitwall.session import new_run_dir
 
-#: Below this score no language's classifier claims a text; texts of a few words already score more.
-LEAST_LANGUAGE_SCORE = 0.2
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop null texts, texts without letters and those that no language's classifier claims; fill in missing languages.
+    """Drop null texts, texts without letters and those unlike all learned texts of their best language; fill in missing languages.
 
     Without any labelled text there is nothing to learn from, and texts with letters stay as they are.
     """
     bound_batches(spark)
-    if docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).isEmpty():
+    model = language.fit(docs)
+    if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.fit(docs).predict(F.col("text"))
-    docs = docs.withColumn("__found", found).where((F.col("__found.lang") != language.UNKNOWN) & (F.col("__found.score") >= LEAST_LANGUAGE_SCORE))
+    docs = docs.withColumn("__found", model.predict(F.col("text"))).where("__found.familiar")
     return docs.withColumn("lang", F.coalesce("lang", "__found.lang")).drop("__found")
 
 
