@@ -39,6 +39,8 @@ RAREST = 0.01
 EXCERPT = 24
 #: A text is familiar if it deviates at most so many times as much as all but a few learned texts do.
 SLACK, FEW = 1.75, 0.005
+#: Texts that are scored at once: enough for a matrix product, 4 MB of presence vectors.
+SCORED_ROWS = 64
 #: Training texts whose presence vectors are unpacked at once.
 UNPACKED_ROWS = 1024
 
@@ -112,10 +114,10 @@ class LanguageModel:
     familiarity: Familiarity
 
     def scores(self, found: np.ndarray) -> np.ndarray:
-        scores = found.astype(np.float32) / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True, dtype=np.float32), 1))
+        scores = found.astype(np.float32)
         for matrix in self.weights:
             scores = scores @ matrix
-        return scores + self.bias
+        return scores / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True, dtype=np.float32), 1)) + self.bias
 
     def predict(self, text: Column) -> Column:
         """Each whole text's ``lang`` and ``score`` (0 to 1; 0.5: undecided), and whether it is ``familiar`` in that language.
@@ -132,8 +134,8 @@ class LanguageModel:
             data, starts = buffers(texts)
             best, score, familiar = np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts), bool)
             for first, last in slices(starts, 1 << 18):
-                for a in range(first, last, 256):
-                    b = min(a + 256, last)
+                for a in range(first, last, SCORED_ROWS):
+                    b = min(a + SCORED_ROWS, last)
                     cells = presence(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a])
                     found = model.scores(cells)
                     best[a:b] = found.argmax(axis=1)
