@@ -9,6 +9,8 @@ the landed tables.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,8 @@ from pitwall.operators.picks import PICKS_COLUMNS
 from pitwall.operators.scoring import BASIC_COLUMNS, EXTENDED_COLUMNS
 from pitwall.operators.rounds import corrected_documents
 from pitwall.operators.sizing import materialized
-from pitwall.plans import exports, loads
+from pitwall.plans import exports, loads, retirement
+from pitwall.plans.compaction import FeedArchive
 from pitwall.plans.league import League
 from pitwall.plans.warehouse import Warehouse
 from pitwall.session import new_run_dir
@@ -552,3 +555,61 @@ def feed_field_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     landing = read_landing(spark, folder)
     return field_profile.feed_field_profile({name: getattr(landing, name) for name in ("race_feed", "calendar_feed", "roster_feed")})
+
+
+def results_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Faults in stored rounds that would score picks wrongly."""
+    from pitwall.operators import results_audit as audit
+
+    lg = _league(spark, folder)
+    return audit.results_audit(lg.results, lg.sprint, lg.roster, lg.schedule)
+
+
+# ------------------------------------------------------ tables for publishing
+
+def championship_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The sport's own drivers' and constructors' championship tables."""
+    lg = _league(spark, folder)
+    return racing.championship_tables(lg.results, lg.sprint)
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Every total and subtotal of scored picks that dashboards show."""
+    from pitwall.operators import dashboards
+
+    return dashboards.dashboard_cube(_league(spark, folder).scored)
+
+
+def skill_or_luck(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely random picks would have scored as much as each player's own."""
+    from pitwall.operators import luck
+
+    lg = _league(spark, folder)
+    points = scoring_ops.driver_round_points(lg.results, lg.sprint, lg.landing.scoring).where("in_results")
+    return luck.skill_or_luck(lg.scored, points)
+
+
+# ------------------------------------------------------- care of stored tables
+
+def feed_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """All fetched responses stored with one copy of each distinct payload, restored and compared with what was fetched."""
+    landing, root = read_landing(spark, folder), new_run_dir(spark, "feed-archive")
+    summaries = []
+    for name in ("race_feed", "calendar_feed", "roster_feed"):
+        archive, fetched = FeedArchive(spark, root, name), getattr(landing, name)
+        archive.store(fetched)
+        archive.check(fetched)
+        summaries.append(archive.summary())
+    return reduce(DataFrame.unionByName, summaries)
+
+
+def retire_player_names(spark: SparkSession, folder: str, seasons_kept: int = 3, key: str | None = None) -> DataFrame:
+    """Stored picks after the names of players who left were replaced in them and in both fact tables.
+
+    Without ``key`` a new one is made and forgotten, so nobody can link a pseudonym to a name afterwards.
+    """
+    landing, wh = read_landing(spark, folder), _warehouse(spark, "retired-names")
+    loads.league_refresh(wh, landing)
+    loads.refresh_facts(wh, landing.scoring, loads.seasons_of(wh.read("picks").select("season", "sheet")), "basic_facts")
+    retirement.retire_player_names(wh, key or secrets.token_hex(32), seasons_kept)
+    return wh.read("picks").select("season", "sheet", "name", "race_date", "race_name", "driver")

@@ -895,3 +895,55 @@ judged AS (
     FROM schedule s
 )
 SELECT *, coalesce(results = 'stored' AND sprint IN ('stored', 'none') AND name_matches AND matched_picks > 0, FALSE) AS complete FROM judged"""
+
+CHAMPIONSHIP_TABLES_SQL = f"""WITH {STORED_CTE},
+official AS (SELECT season, driver_id, constructor_id, points, position FROM stored_results
+             UNION ALL SELECT season, driver_id, constructor_id, points, NULL FROM stored_sprint),
+rows AS (SELECT season, 'driver' AS competition, driver_id AS competitor, points, position FROM official
+         UNION ALL SELECT season, 'constructor', constructor_id, points, position FROM official),
+table_of AS (SELECT season, competition, competitor, CAST(sum(points) AS BIGINT) AS points, count(*) FILTER (WHERE position = 1) AS wins
+             FROM rows GROUP BY ALL),
+places AS (SELECT t.season, t.competition, t.competitor, p.position,
+                  (SELECT count(*) FROM rows r WHERE r.season = t.season AND r.competition = t.competition
+                                                 AND r.competitor = t.competitor AND r.position = p.position) AS n
+           FROM table_of t CROSS JOIN (SELECT DISTINCT position FROM rows WHERE position IS NOT NULL) p),
+counts AS (SELECT season, competition, competitor, list(n ORDER BY position) AS counts FROM places GROUP BY ALL)
+SELECT t.*, CAST(rank() OVER (PARTITION BY season, competition ORDER BY points DESC, counts DESC) AS INTEGER) AS standing
+FROM table_of t JOIN counts USING (season, competition, competitor)"""
+
+RESULTS_AUDIT_SQL = f"""WITH {STORED_CTE}, listed AS ({ROSTER_LOAD_SQL}),
+rows AS (SELECT season, round_number, 'results' AS kind, position, fastest_lap_rank, driver_id, driver, race_name FROM stored_results
+         UNION ALL SELECT season, round_number, 'sprint', position, NULL, driver_id, driver, race_name FROM stored_sprint),
+rounds AS (SELECT season, round_number, kind, count(*) AS n FROM rows GROUP BY ALL)
+SELECT season, round_number, kind, 'shared place' AS problem, CAST(position AS VARCHAR) AS subject FROM rows GROUP BY ALL HAVING count(position) > 1
+UNION ALL
+SELECT season, round_number, kind, 'shared fastest lap', CAST(fastest_lap_rank AS VARCHAR) FROM rows GROUP BY ALL HAVING count(fastest_lap_rank) > 1
+UNION ALL
+SELECT season, round_number, kind, 'repeated driver', driver_id FROM rows GROUP BY ALL HAVING count(driver_id) > 1
+UNION ALL
+SELECT season, round_number, kind, 'missing place', CAST(place AS VARCHAR)
+FROM (SELECT *, unnest(range(1, n + 1)) AS place FROM rounds) g
+WHERE NOT EXISTS (SELECT 1 FROM rows r WHERE r.season = g.season AND r.round_number = g.round_number AND r.kind = g.kind AND r.position = g.place)
+UNION ALL
+SELECT DISTINCT season, round_number, kind,
+       CASE WHEN EXISTS (SELECT 1 FROM listed l WHERE l.season = r.season AND l.driver_id = r.driver_id) THEN 'other name' ELSE 'unknown driver' END, driver_id
+FROM rows r
+WHERE driver_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM listed l WHERE l.season = r.season AND l.driver_id = r.driver_id AND l.driver = r.driver)
+UNION ALL
+SELECT DISTINCT season, round_number, kind,
+       CASE WHEN EXISTS (SELECT 1 FROM schedule s WHERE s.season = r.season AND s.race = r.race_name) THEN 'other round' ELSE 'not scheduled' END, race_name
+FROM rows r
+WHERE race_name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM schedule s WHERE s.season = r.season AND s.race = r.race_name AND s.round = r.round_number)"""
+
+DASHBOARD_CUBE_SQL = f"""WITH {FACTS_CTE},
+rows AS (SELECT season, CASE WHEN round_number IS NOT NULL THEN race_name END AS race_name, constructor_id, driver_id, name, total_points FROM facts)
+SELECT concat_ws(',', CASE WHEN grouping(season) = 0 THEN 'season' END, CASE WHEN grouping(race_name) = 0 THEN 'race_name' END,
+                 CASE WHEN grouping(constructor_id) = 0 THEN 'constructor_id' END, CASE WHEN grouping(driver_id) = 0 THEN 'driver_id' END) AS level,
+       season, race_name, constructor_id, driver_id, count(*) AS picks, count(DISTINCT name) AS players,
+       CAST(sum(total_points) AS BIGINT) AS total_points, CAST(median(total_points) AS DOUBLE) AS median_points
+FROM rows GROUP BY CUBE (season, race_name, constructor_id, driver_id)"""
+
+FEED_COMPACTION_SQL = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, arg_min(doc_id, (fetched_at, doc_id)) AS first_doc, min(fetched_at) AS first_fetched,
+       max(fetched_at) AS last_fetched, count(*) AS responses, strlen(payload) AS payload_bytes
+FROM {feed} GROUP BY payload""" for feed in ("race_feed", "calendar_feed", "roster_feed"))
