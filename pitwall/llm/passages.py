@@ -202,7 +202,8 @@ def with_repeats(docs: DataFrame, windows: Windows, search: Search, keep_first:
     repeated = F.filter("spans", lambda s: s.least < F.col("least")) if keep_first else F.col("spans")
     moved = F.transform(repeated, lambda s: F.struct((s.at + F.col("first")).alias("at"), (s.end + F.col("first")).alias("end")))
     found = runs.select("owner", "least", "content", "first").join(answers, "content").select("owner", moved.alias("spans")).where(F.size("spans") > 0)
-    found.groupBy("owner").agg(F.flatten(F.collect_list("spans")).alias("repeats")).write.parquet(f"{path}/repeats")
+    # A row of the table that repeats says the same each time; kept as a set, its copies add nothing.
+    found.groupBy("owner").agg(F.flatten(F.collect_set("spans")).alias("repeats")).write.parquet(f"{path}/repeats")
     repeats = spark.read.parquet(f"{path}/repeats")
     return docs.join(repeats, "owner", "left").select("doc_id", "text", "repeats")
 
