@@ -4,8 +4,10 @@ Every curve orders all vectors by the Hilbert key of a random, shifted projectio
 ranges of about equal numbers.  Each range is one place in Spark; a query visits its own range and both neighbours on
 every curve.  What it finds there is merged and ranked by exact distances on the original vectors.
 
-Ranges are shares of the table, so recall doesn't fall as a table grows.  Vectors without any structure need large
-ranges; for strongly clustered ones ``ranges`` can be much higher.
+Ranges are shares of the table, so recall doesn't fall as a table grows.  How fine they can be depends on the data: recall
+is measured on the sample that the curves are fitted on, and the finest ranges that reach the wanted recall are taken.
+Clustered vectors get hundreds of ranges, so a query meets a small part of the table; vectors without any structure
+get few, and the search costs as much as comparing all.
 """
 
 from __future__ import annotations
@@ -21,7 +23,11 @@ from pyspark.sql import functions as F
 from pitwall.llm.hilbert import hilbert_keys
 from pitwall.session import scratch_root
 
-CURVES, RANGES = 14, 16
+CURVES = 14
+#: Numbers of ranges to choose from, finest first; the last is taken if none reaches the wanted recall.
+RANGES = (512, 256, 128, 64, 32, 16)
+#: Share of the nearest neighbours in the sample that a query must meet.
+RECALL = 0.97
 #: Curves and cuts are fitted on at most so many vectors; all vectors are placed on them.
 SAMPLE_VECTORS = 4096
 #: Vectors and queries that meet in one task at most, about; fuller ranges are split into several pairs.
@@ -39,7 +45,8 @@ class Curves:
     cuts: np.ndarray
 
     @staticmethod
-    def fit(sample: np.ndarray, curves: int, ranges: int) -> Curves:
+    def fit(sample: np.ndarray, curves: int, choices: tuple[int, ...], k: int) -> Curves:
+        """Curves for a sample, cut into the finest ranges in which its vectors meet their ``k`` nearest others."""
         rng, width = np.random.default_rng(5), sample.shape[1]
         axes = min(_AXES, width)
         directions = np.stack([np.linalg.qr(rng.normal(size=(width, axes)))[0] for _ in range(curves)])
@@ -48,8 +55,20 @@ class Curves:
         span = np.maximum((high - low).max(axis=1, keepdims=True), 1e-300) * 1.5
         low = low - span * rng.uniform(0, 1 / 3, low.shape)
         fitted = Curves(directions, low, span, np.zeros((curves, 0), np.int64))
-        keys = np.sort(np.stack([fitted.keys(sample, c) for c in range(curves)]), axis=1)
-        return Curves(directions, low, span, keys[:, np.arange(1, ranges) * len(sample) // ranges])
+        keys = np.stack([fitted.keys(sample, c) for c in range(curves)])
+        near = _nearest_in_sample(sample, k)
+        for ranges in choices:
+            cuts = np.sort(keys, axis=1)[:, np.arange(1, ranges) * len(sample) // ranges]
+            at = np.stack([np.searchsorted(*pair, "right") for pair in zip(cuts, keys, strict=True)])
+            missed = (np.abs(at[:, near] - at[:, :, None]) > 1).all(axis=0)
+            if missed.sum() <= (1 - RECALL) * missed.size:
+                break
+        return Curves(directions, low, span, cuts)
+
+    def shares(self, sample: np.ndarray) -> np.ndarray:
+        """The share of the sample in each range (column) of each curve (row)."""
+        ranges = self.cuts.shape[1] + 1
+        return np.stack([np.bincount(self.ranges(sample, c), minlength=ranges) for c in range(len(self.cuts))]) / len(sample)
 
     def keys(self, vectors: np.ndarray, curve: int) -> np.ndarray:
         cells = (vectors @ self.directions[curve] - self.low[curve]) / self.span[curve] * (1 << _BITS)
@@ -59,13 +78,27 @@ class Curves:
         return np.searchsorted(self.cuts[curve], self.keys(vectors, curve), "right")
 
 
+def _nearest_in_sample(sample: np.ndarray, k: int) -> np.ndarray:
+    """The rows of the ``k`` nearest other vectors of each vector."""
+    k, squares, near = min(k, len(sample) - 1), (sample**2).sum(axis=1), []
+    for a in range(0, len(sample), 256):
+        rough = squares - 2 * sample[a:a + 256] @ sample.T
+        rough[np.arange(len(rough)), np.arange(a, a + len(rough))] = np.inf
+        near.append(np.argpartition(rough, k - 1, axis=1)[:, :k])
+    return np.concatenate(near)
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _visits(curves: Curves, parts: int, query_parts: int) -> tuple:
-    """Rows (place, role, id, vector) for vectors, and the same for queries, which also visit neighbouring ranges."""
-    count, ranges = len(curves.cuts), curves.cuts.shape[1] + 1
+def _visits(curves: Curves, parts: np.ndarray, query_parts: np.ndarray) -> tuple:
+    """Rows (place, role, id, vector) for vectors, and the same for queries, which also visit neighbouring ranges.
+
+    A range's vectors are dealt into ``parts`` and its visiting queries into ``query_parts``; each two of them meet in one place.
+    """
+    count, ranges = parts.shape
+    first_place = np.cumsum((parts * query_parts).ravel()).reshape(parts.shape) - parts * query_parts
 
     def place(batches: Iterator[pa.RecordBatch], is_query: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,12 +108,13 @@ def _visits(curves: Curves, parts: int, query_parts: int) -> tuple:
                 at = curves.ranges(vectors, curve)
                 for step in (-1, 0, 1) if is_query else (0,):
                     rows = np.flatnonzero((at + step >= 0) & (at + step < ranges))
-                    for other in range(others):
-                        mine = ids[rows] // 100 % own
-                        pair = mine * parts + other if is_query else other * parts + mine
-                        where = ((curve * ranges + at[rows] + step) * parts * query_parts + pair).astype(np.int64)
+                    to = at[rows] + step
+                    for other in range(others[curve].max()):
+                        rows, to = rows[other < others[curve, to]], to[other < others[curve, to]]
+                        mine = ids[rows] // 100 % own[curve, to]
+                        pair = mine * parts[curve, to] + other if is_query else other * parts[curve, to] + mine
                         chosen = batch.take(pa.array(rows))
-                        yield pa.RecordBatch.from_arrays([pa.array(where), pa.array(np.full(len(rows), 0 if is_query else 1, np.int32)), chosen.column(0), chosen.column(1)], ["place", "role", "id", "vector"])
+                        yield pa.RecordBatch.from_arrays([pa.array(first_place[curve, to] + pair), pa.array(np.full(len(rows), 0 if is_query else 1, np.int32)), chosen.column(0), chosen.column(1)], ["place", "role", "id", "vector"])
 
     return (lambda b: place(b, False)), (lambda b: place(b, True))
 
@@ -125,7 +159,7 @@ def _merge(place: dict, rows: slice, ids: np.ndarray, vectors: np.ndarray, keep:
     place["score"][rows], place["found"][rows] = np.take_along_axis(score, best, 1), np.take_along_axis(found, best, 1)
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10, curves: int = CURVES, ranges: int = RANGES) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10, curves: int = CURVES, ranges: tuple[int, ...] = RANGES) -> DataFrame:
     """(query_id, rank, vec_id, score): up to ``k`` nearest other rows for every row that fits the SQL condition ``is_query``.
 
     ``vectors`` has vec_id and embedding; other columns are ignored.  The score is the Euclidean distance in double precision;
@@ -150,10 +184,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10, curves: i
     asking = rows.where("asks").select(F.col("vec_id").alias("query_id"), "vector").join(kinds.select("id", "vector"), "vector").checkpoint()
     queries = asking.groupBy("id").agg(F.first("vector").alias("vector"))
 
-    sample = kinds.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).select("vector").toArrow()
-    fitted = Curves.fit(_matrix(sample["vector"].combine_chunks()), curves, ranges)
-    parts = -(-kinds.count() // (ranges * PART_ROWS))
-    query_parts = -(-3 * max(1, queries.count()) // (ranges * PART_ROWS))
+    sample = _matrix(kinds.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).select("vector").toArrow()["vector"].combine_chunks())
+    total = kinds.count()
+    # No range holds fewer vectors than an answer needs; of two ranges a query visits both.
+    ranges = tuple(n for n in ranges if n * (k + 1) <= total) or (max(2, total // (k + 1)),)
+    # In the sample, so many neighbours reach about as far as ``k`` do among all vectors.
+    fitted = Curves.fit(sample, curves, ranges, -(-k * len(sample) // max(1, total)))
+    share = fitted.shares(sample)
+    visitors = share + np.pad(share, ((0, 0), (1, 0)))[:, :-1] + np.pad(share, ((0, 0), (0, 1)))[:, 1:]
+    parts, query_parts = (np.ceil(rows * part / PART_ROWS).clip(1).astype(np.int64) for rows, part in ((total, share), (queries.count(), visitors)))
     place, visit = _visits(fitted, parts, query_parts)
     kind = "place long, role int, id long, vector array<double>"
     meeting = kinds.select("id", "vector").mapInArrow(place, kind).union(queries.select("id", "vector").mapInArrow(visit, kind))
