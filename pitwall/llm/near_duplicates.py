@@ -26,9 +26,9 @@ from pitwall.session import new_run_dir
 
 SHINGLE_WORDS, PERCENT = 5, 80
 BANDS, ROWS = 60, 5
-#: Classes that one task compares at once; larger meeting places are compared in several blocks.
-BLOCK_CLASSES = 4096
-#: Most rows (16 bytes each) of a list of documents that is broadcast rather than shuffled.
+#: Classes, and shingles of all of them, that one task compares at once; larger meeting places are compared in several blocks.
+BLOCK_CLASSES, BLOCK_SHINGLES = 1 << 12, 1 << 22
+#: Most rows (40 bytes each) of a list of documents that is broadcast rather than shuffled.
 BROADCAST_ROWS = 500_000
 #: Shingles that COMMON_COUNT of about SAMPLE_CLASSES classes have count as common.
 SAMPLE_CLASSES, COMMON_COUNT = 20_000, 10
@@ -96,7 +96,7 @@ def _compare(rows: DataFrame) -> DataFrame:
 
 
 def _links(texts: DataFrame) -> DataFrame:
-    """All links that matter for components, for rows (place, blocks, set_id, text)."""
+    """All links that matter for components, for rows (place, blocks, room, set_id, text); ``room`` is the share of a block that a class takes."""
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     links = _compare(texts.withColumn("block", block)).checkpoint()
     split = texts.where("blocks > 1")
@@ -108,17 +108,17 @@ def _links(texts: DataFrame) -> DataFrame:
         return split.join(connected_components(found).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
     members = with_groups(links).where(F.col("set_id") == F.col("component"))
-    counts = members.groupBy("place").agg(F.ceil(F.count("*") / BLOCK_CLASSES).alias("parts"))
+    counts = members.groupBy("place").agg(F.ceil(F.sum("room")).alias("parts"))
     members = members.join(counts, "place").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("parts")))
     links = links.union(_compare(members)).checkpoint()
     grouped = with_groups(links).withColumn("block", block).checkpoint()
-    sizes = grouped.groupBy("place", "component").count()
-    largest = sizes.groupBy("place").agg(F.max_by("component", "count").alias("largest"), (F.sum("count") - F.max("count")).alias("others"))
+    sizes = grouped.groupBy("place", "component").agg(F.sum("room").alias("room"))
+    largest = sizes.groupBy("place").agg(F.max_by("component", "room").alias("largest"), (F.sum("room") - F.max("room")).alias("others"))
     grouped = grouped.join(largest, "place")
-    few = grouped.where(F.col("others") <= BLOCK_CLASSES)
+    few = grouped.where(F.col("others") <= 1)
     everywhere = few.where("component != largest").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     links = links.union(_compare(few.unionByName(everywhere)))
-    many = grouped.where(F.col("others") > BLOCK_CLASSES)
+    many = grouped.where(F.col("others") > 1)
     return (links if many.isEmpty() else links.union(_links_by_rare_shingles(many))).checkpoint()
 
 
@@ -192,14 +192,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     docs.mapInArrow(_profiles, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, bands array<long>").write.parquet(path)
     profiles = spark.read.parquet(path)
-    classes = profiles.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    classes = profiles.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
     keys = profiles.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("bands").alias("bands")).select("set_id", F.explode("bands").alias("key"))
     places = connected_components(_meetings(keys)).select(F.col("node").alias("set_id"), F.col("component").alias("place"))
-    blocks = places.groupBy("place").agg(F.ceil(F.count("*") / BLOCK_CLASSES).alias("blocks"))
-    wanted = places.join(blocks, "place").join(classes, "set_id").select("doc_id", "set_id", "place", "blocks").checkpoint()
+    room = F.greatest(F.lit(1 / BLOCK_CLASSES), F.col("n") / BLOCK_SHINGLES)
+    places = places.join(classes, "set_id").select("doc_id", "set_id", "place", room.alias("room")).checkpoint()
+    blocks = places.groupBy("place").agg(F.ceil(F.sum("room")).alias("blocks"))
+    wanted = places.join(blocks, "place").checkpoint()
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    links = _links(docs.join(wanted, "doc_id").select("place", "blocks", "set_id", "text").checkpoint())
+    links = _links(docs.join(wanted, "doc_id").select("place", "blocks", "room", "set_id", "text").checkpoint())
     groups = classes.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id")
     smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     groups = groups.join(smallest, "component").select("set_id", "component_id")
