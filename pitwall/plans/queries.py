@@ -352,13 +352,12 @@ def typed_table_export(spark: SparkSession, folder: str, url: str | None = None)
                         "basic_facts")
     url = url or f"jdbc:derby:{wh.root}/derby-db;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby:") else {}
+    database = exports.ExternalDatabase(spark, url, props)
     counts = []
     for table in ("results", "sprint", "schedule", "basic_facts", "extended_facts"):
         df = wh.read(table)
-        exports.export_table_jdbc(df, url, table, mode="replace", seasons=loads.seasons_of(df), properties=props)
-        back = spark.read.jdbc(url, table, properties=props)
-        counts.append(back.groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(table).alias("table"), "season", "rows"))
+        database.copy(df, table, mode="replace", seasons=loads.seasons_of(df))
+        counts.append(database.rows_per_season(table).select(F.lit(table).alias("table"), "season", "rows"))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
