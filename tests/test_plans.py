@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pitwall.operators.league import player_round_scores, round_leaderboard, season_standings
+from pitwall.operators.scoring import extended_facts
 from pitwall.plans.league import League
 
 
@@ -44,3 +45,10 @@ def test_standings_windows_never_cover_a_whole_season_of_picks(spark, small):
         # Ranks are windows over score histograms: they sum the count column n, one row per score.
         over_histogram = line.split("Window [", 1)[1].startswith("sum(n#")
         assert per_player or over_histogram, line
+
+
+def test_picks_of_a_large_league_are_shuffled_once_and_never_joined_to_standings(spark, small):
+    plan = _plan(extended_facts(League(spark, small).scored, broadcast_keys=0))
+    by_player = [line for line in plan.splitlines() if ", name#" in line]
+    assert sum("Exchange hashpartitioning" in line for line in by_player) == 1
+    assert not any("SortMergeJoin" in line for line in by_player)
