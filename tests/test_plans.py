@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pitwall.operators.dashboards import dashboard_cube
 from pitwall.operators.league import player_round_scores, round_leaderboard, season_standings
 from pitwall.operators.scoring import extended_facts
 from pitwall.plans.league import League
@@ -52,3 +53,8 @@ def test_picks_of_a_large_league_are_shuffled_once_and_never_joined_to_standings
     by_player = [line for line in plan.splitlines() if ", name#" in line]
     assert sum("Exchange hashpartitioning" in line for line in by_player) == 1
     assert not any("SortMergeJoin" in line for line in by_player)
+
+
+def test_picks_are_not_repeated_for_every_total_of_the_dashboards(spark, small):
+    plan = _plan(dashboard_cube(League(spark, small).scored))
+    assert "pick_sheets" in plan and "Expand" not in plan
