@@ -45,6 +45,16 @@ def test_chances_of_very_many_picks_stay_within_the_error():
     assert random.chance(picks, -10**9) == 1 and random.chance(picks, 10**9) == 0
 
 
+def test_players_with_different_races_are_worked_out_together(monkeypatch):
+    transforms, inverse = [], np.fft.irfft
+    monkeypatch.setattr(np.fft, "irfft", lambda *a, **b: transforms.append(1) or inverse(*a, **b))
+    counts = list(itertools.product(range(4), repeat=2))[1:]
+    picks = np.array([(a, b, 0) for a, b in counts])
+    found = RandomPicks(POINTS).chances(picks, np.full(len(picks), 25))
+    assert len(transforms) < len(picks) / 2
+    assert found == pytest.approx([_exact([(2030, 1)] * a + [(2030, 2)] * b, 25) for a, b in counts], abs=1e-9)
+
+
 def test_level_competitors_are_told_apart_by_their_places(spark):
     ddl = "season int, round_number int, driver_id string, constructor_id string, points int, position int"
     results = [(2030, 1, "a", "x", 10, 1), (2030, 1, "b", "x", 5, 2), (2030, 1, "c", "y", 3, 3), (2030, 1, "d", "y", 3, 4),
