@@ -62,5 +62,5 @@ def _rewrite(wh: Warehouse, table: str, staying: DataFrame, key: str) -> None:
         return
     replaced = bounded_broadcast(leaving.select("name").distinct().withColumn("pseudonym", pseudonym(F.col("name"), key)))
     renamed = join_null_safe(rows.where(F.col("season").isin(seasons)), replaced, ["name"], "left").withColumn("name", F.coalesce("pseudonym", "name"))
-    # Written in full before the files it was read from are replaced.
-    wh.overwrite_partitions(table, materialized(renamed.drop("pseudonym")))
+    # Replaced partitions are written aside in full before the files they were read from go.
+    wh.overwrite_partitions(table, renamed.drop("pseudonym"))

@@ -69,5 +69,17 @@ def test_a_second_run_and_a_run_after_a_failure(stored, monkeypatch):
     assert _names(stored, "picks") == after
 
 
+def test_tables_are_written_once(stored, monkeypatch):
+    write, sources = stored.overwrite_partitions, {}
+
+    def watched(table, rows):
+        sources[table] = rows.inputFiles()
+        write(table, rows)
+
+    monkeypatch.setattr(stored, "overwrite_partitions", watched)
+    retire_player_names(stored, KEY, seasons_kept=2)
+    assert len(sources) == 4 and all(any(f"/{table}/" in f for f in files) for table, files in sources.items())
+
+
 def test_a_league_without_picks(spark, scratch):
     retire_player_names(Warehouse(spark, scratch), KEY)
