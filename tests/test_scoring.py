@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.flatten import RESULT_DDL, SPRINT_DDL
-from pitwall.operators.scoring import basic_facts, extended_facts, score_picks
+from pitwall.operators.scoring import basic_facts, extended_facts, facts_of_picks, score_picks
 from pitwall.plans.league import League
 
 D = dt.date(2025, 3, 1)
@@ -137,3 +137,25 @@ def test_identical_picks_of_one_hot_key_are_spread_over_salts(spark):
     p1 = facts.where((F.col("name") == "p1") & (F.col("race_name") == "A"))
     assert p1.count() == 41
     assert {r["cumulative_points"] for r in p1.collect()} == {41 * 25}
+
+
+@pytest.mark.parametrize("limits", [{}, {"max_choices": 1}, {"hot_key_rows": 2}])
+def test_choices_scored_once_give_the_facts_of_every_pick(spark, limits):
+    picks, results, sprint, scoring = _league(spark)
+    # Made-up gaps and repeats: picks without a player, driver or race, a repeated pick and a repeated results row.
+    odd = spark.createDataFrame([(2025, "1", n, D, r, d) for n, r, d in [
+        (None, "A", "Ada"), ("p1", None, "Ada"), ("p1", "A", None), (None, None, None), ("p1", "A", "Ada")]], picks.schema)
+    picks, results = picks.union(odd), results.union(results.where("race_name = 'A' and driver = 'Ada'"))
+    found = facts_of_picks(picks, results, sprint, scoring, broadcast_keys=0, **limits)
+    want = extended_facts(score_picks(picks, results, sprint, scoring))
+    assert found.count() == want.count() == len(PICKS) + 5 + 4
+    assert found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
+
+
+def test_the_shuffle_by_player_carries_no_columns_of_results(spark):
+    plan = facts_of_picks(*_league(spark), broadcast_keys=0)._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffles = [k for k, line in enumerate(plan) if "Exchange hashpartitioning(season#" in line and ", name#" in line]
+    assert len(shuffles) == 1
+    shuffled = plan[shuffles[0] + 1]
+    assert "Project [" in shuffled and "outcome#" in shuffled
+    assert "driver" not in shuffled and "constructor" not in shuffled
