@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pitwall.operators import scoring as scoring_ops
 from pitwall.operators.flatten import RESULT_DDL, SPRINT_DDL
 from pitwall.operators.scoring import basic_facts, extended_facts, facts_of_picks, score_picks
 from pitwall.plans.league import League
@@ -159,3 +160,16 @@ def test_the_shuffle_by_player_carries_no_columns_of_results(spark):
     shuffled = plan[shuffles[0] + 1]
     assert "Project [" in shuffled and "outcome#" in shuffled
     assert "driver" not in shuffled and "constructor" not in shuffled
+
+
+def test_the_tasks_that_work_out_standings_follow_the_number_of_picks(spark, monkeypatch):
+    monkeypatch.setattr(scoring_ops, "PICKS_PER_TASK", 1)
+    facts = facts_of_picks(*_league(spark), broadcast_keys=0)
+    assert facts.rdd.getNumPartitions() == len(PICKS) > spark.sparkContext.defaultParallelism
+
+
+def test_standings_are_sorted_by_a_hash_before_the_name(spark):
+    plan = facts_of_picks(*_league(spark), broadcast_keys=0)._jdf.queryExecution().executedPlan().toString().splitlines()
+    window = next(k for k, line in enumerate(plan) if "Window [" in line)
+    keys = plan[window + 1].split("Sort [")[1].split(", ")
+    assert keys[0].startswith("season#") and keys[1].startswith("_w") and keys[2].startswith("name#")
